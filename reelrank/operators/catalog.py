@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import NO_GENRES, genre_list, genre_parts, genre_selection
-from reelrank.functions.titles import clean_title, title_year
+from reelrank.functions.titles import CLEAN_TITLES_CTE, clean_title, title_year
+from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.ranking import global_rank
+from reelrank.operators.subset import ACTIVE_SUBSET_CTE
 
 # Upper bound on the genre vocabulary that is gathered to the driver to name
 # the columns of the wide genre matrix.
@@ -109,3 +111,54 @@ def genre_match(genre_sets: DataFrame, movies: DataFrame) -> DataFrame:
                     .where((F.col("genre") != "") & (F.col("genre") != NO_GENRES))
                     .distinct())
     return members.join(movie_genres, "genre").select("genre_set", "movie_id").distinct()
+
+
+# Reference SQL (DuckDB).
+ATTACHED_TITLES_SQL = "WITH " + CLEAN_RATINGS_CTE + """
+SELECT d.user_id, d.movie_id, d.rating, m.title FROM d JOIN movies m USING (movie_id)"""
+
+RESTRICTED_CATALOG_SQL = "WITH " + ACTIVE_SUBSET_CTE + """
+SELECT movie_id, title, genres FROM movies WHERE movie_id IN (SELECT movie_id FROM s)"""
+
+CATALOGUE_SQL = "SELECT movie_id, title, genres FROM movies"
+
+CATALOGUE_ID_TITLE_SQL = "SELECT movie_id, title FROM movies"
+
+GENRE_PARTS_SQL = """
+SELECT m.movie_id, (i - 1)::INT AS position, string_split(m.genres, '|')[i] AS genre
+FROM movies m, range(1, len(string_split(m.genres, '|')) + 1) AS r(i)
+WHERE m.genres IS NOT NULL"""
+
+# Vocabulary genres as a common table expression named voc.
+VOCABULARY_CTE = """parts AS (SELECT unnest(string_split(genres, '|')) AS genre
+                              FROM movies WHERE genres IS NOT NULL),
+voc AS (SELECT genre, (row_number() OVER (ORDER BY genre) - 1)::INT AS position
+        FROM (SELECT DISTINCT genre FROM parts
+              WHERE genre <> '' AND genre <> '(no genres listed)') AS g)"""
+
+GENRE_VOCABULARY_SQL = "WITH " + VOCABULARY_CTE + " SELECT genre, position FROM voc"
+
+GENRE_MATRIX_SQL = "WITH " + VOCABULARY_CTE + """
+SELECT m.movie_id, v.genre,
+       (CASE WHEN list_contains(string_split(m.genres, '|'), v.genre) THEN 1 ELSE 0 END)::INT
+         AS has_genre
+FROM movies m CROSS JOIN voc v"""
+
+CLEANED_CATALOGUE_SQL = "WITH " + CLEAN_TITLES_CTE + """
+SELECT movie_id, title, clean_title, year,
+       coalesce(list_filter(string_split(genres, '|'),
+                            lambda x: x <> '' AND x <> '(no genres listed)'), []) AS genre_list
+FROM titles"""
+
+# Genre selections of anonymous requests (sets) and catalogue genres (mg).
+GENRE_SETS_CTE = """sets AS (
+  SELECT DISTINCT list_sort(list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> '')))
+         AS genre_set
+  FROM rec_requests WHERE user_id IS NULL AND genres IS NOT NULL),
+mg AS (SELECT movie_id, genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre
+                                    FROM movies WHERE genres IS NOT NULL) AS p
+       WHERE genre <> '' AND genre <> '(no genres listed)'),
+matches AS (SELECT DISTINCT s.genre_set, mg.movie_id
+            FROM sets s JOIN mg ON list_contains(s.genre_set, mg.genre))"""
+
+GENRE_MATCHES_SQL = "WITH " + GENRE_SETS_CTE + " SELECT genre_set, movie_id FROM matches"

@@ -113,3 +113,51 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_orphan_rows"), F.lit(0)).cast("bigint").alias("n_orphan_rows"),
         F.coalesce(F.sum("n_off_scale"), F.lit(0)).cast("bigint").alias("n_off_scale"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the input tables).
+
+# The clean interaction table as a common table expression named d.
+CLEAN_RATINGS_CTE = """d AS (
+  SELECT user_id, movie_id, latest.r AS rating, latest.t AS timestamp
+  FROM (SELECT user_id, movie_id, max({'t': timestamp, 'r': rating}) AS latest
+        FROM movie_ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+          AND isfinite(rating)
+        GROUP BY user_id, movie_id) AS pairs)"""
+
+INTERACTION_TABLE_SQL = ("WITH " + CLEAN_RATINGS_CTE
+                         + " SELECT user_id, movie_id, rating, timestamp FROM d")
+
+RAW_RATINGS_SQL = "SELECT user_id, movie_id, rating, timestamp FROM movie_ratings"
+
+CANONICAL_COLUMNS_SQL = """
+SELECT user_id, movie_id AS item_id, rating, make_timestamp(timestamp * 1000000) AS ts
+FROM movie_ratings"""
+
+QUARANTINED_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, timestamp,
+       CASE WHEN user_id IS NULL OR movie_id IS NULL THEN 'null_key'
+            WHEN rating IS NULL THEN 'null_rating'
+            ELSE 'nonfinite_rating' END AS reason
+FROM movie_ratings
+WHERE user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR NOT isfinite(rating)"""
+
+RATINGS_QUALITY_REPORT_SQL = """
+WITH r AS (
+  SELECT *, (user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+             AND isfinite(rating)) AS valid
+  FROM movie_ratings),
+dist AS (SELECT DISTINCT user_id, movie_id, rating, timestamp, valid FROM r)
+SELECT
+  (SELECT count(*) FROM r) AS n_rows,
+  (SELECT count(*) FROM r WHERE user_id IS NULL OR movie_id IS NULL) AS n_null_key,
+  (SELECT count(*) FROM r WHERE rating IS NULL) AS n_null_rating,
+  (SELECT count(*) FROM r WHERE rating IS NOT NULL AND NOT isfinite(rating)) AS n_nonfinite_rating,
+  (SELECT count(*) FROM r) - (SELECT count(*) FROM dist) AS n_repeat_rows,
+  (SELECT count(*) FROM (SELECT user_id, movie_id FROM dist WHERE valid
+                         GROUP BY user_id, movie_id HAVING count(*) >= 2) AS p) AS n_rerated_pairs,
+  (SELECT count(*) FROM r WHERE valid
+     AND movie_id NOT IN (SELECT movie_id FROM movies)) AS n_orphan_rows,
+  (SELECT count(*) FROM r WHERE valid
+     AND (rating < 0.5 OR rating > 5 OR rating * 2 <> floor(rating * 2))) AS n_off_scale"""

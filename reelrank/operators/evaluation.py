@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
+from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.stats import item_stats
 from reelrank.sources.model_store import FactorModel
 
@@ -66,3 +67,40 @@ def compare_with_item_means(ratings: DataFrame, model: FactorModel, k: int = NUM
     means = item_stats(ratings).select("movie_id", F.col("mean_rating").alias("baseline_prediction"))
     preds = score_pairs(ratings, model, k).join(means, "movie_id", "left")
     return compare_models(preds)
+
+
+# Reference SQL (DuckDB).
+_SCORED_CTE = """sp AS (
+  SELECT d.user_id, d.movie_id, d.rating,
+         coalesce(list_dot_product(u.factors, m.factors), 0) + coalesce(m.item_mean, 0)
+           AS predicted_rating
+  FROM d LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id))"""
+
+SCORED_PAIRS_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", " + _SCORED_CTE
+                    + " SELECT user_id, movie_id, rating, predicted_rating FROM sp")
+
+MODEL_RMSE_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", " + _SCORED_CTE + """
+SELECT count(*) AS n, sqrt(avg((predicted_rating - rating) * (predicted_rating - rating))) AS rmse
+FROM sp""")
+
+MODEL_VS_ITEM_MEANS_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", " + _SCORED_CTE + """,
+mu AS (SELECT movie_id, avg(rating) AS mean FROM d GROUP BY movie_id),
+e AS (SELECT count(*) AS n,
+             sqrt(avg((sp.predicted_rating - sp.rating) * (sp.predicted_rating - sp.rating))) AS rm,
+             sqrt(avg((mu.mean - sp.rating) * (mu.mean - sp.rating))) AS rb
+      FROM sp JOIN mu USING (movie_id))
+SELECT n, rm AS rmse_model, rb AS rmse_baseline,
+       CASE WHEN rb <> 0 THEN (rb - rm) * 100.0 / rb END AS improvement_pct,
+       rm < rb AS model_better
+FROM e""")
+
+SCORE_ALL_PAIRS_SQL = "WITH " + CLEAN_RATINGS_CTE + """,
+users AS (SELECT DISTINCT user_id FROM rec_requests
+          WHERE user_id IS NOT NULL AND user_id IN (SELECT user_id FROM d)),
+mv AS (SELECT DISTINCT movie_id FROM d)
+SELECT u.user_id, mv.movie_id,
+       coalesce(list_dot_product(uf.factors, mf.factors), 0) + coalesce(mf.item_mean, 0)
+         AS predicted_rating
+FROM users u CROSS JOIN mv
+LEFT JOIN user_factors uf ON uf.user_id = u.user_id
+LEFT JOIN movie_factors mf ON mf.movie_id = mv.movie_id"""

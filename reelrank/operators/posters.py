@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.titles import clean_title, title_year
+from reelrank.functions.titles import CLEAN_TITLES_CTE, clean_title, title_year
 
 # Base URL of the 200-pixel poster images of the search service.
 POSTER_BASE_URL = "https://image.tmdb.org/t/p/w200"
@@ -44,3 +44,25 @@ def poster_match(movies: DataFrame, hits: DataFrame, base_url: str = POSTER_BASE
                     F.col("hit.catalog_id").alias("catalog_id"),
                     F.when(F.col("hit.poster_path").isNotNull(),
                            F.concat(F.lit(base_url), F.col("hit.poster_path"))).alias("poster_url")))
+
+
+# Reference SQL (DuckDB) of the three-tier match.
+POSTER_MATCH_CTE = CLEAN_TITLES_CTE + """,
+cm AS (SELECT movie_id, lower(clean_title) AS lc, year, lower(title) AS lr FROM titles),
+h AS (SELECT lower(title) AS k, year AS hy, search_rank, catalog_id, poster_path FROM poster_hits),
+cands AS (
+  SELECT cm.movie_id, 1 AS tier, h.search_rank, h.catalog_id, h.poster_path
+  FROM cm JOIN h ON cm.lc = h.k AND cm.year = h.hy WHERE cm.year IS NOT NULL
+  UNION ALL
+  SELECT cm.movie_id, 2, h.search_rank, h.catalog_id, h.poster_path FROM cm JOIN h ON cm.lc = h.k
+  UNION ALL
+  SELECT cm.movie_id, 3, h.search_rank, h.catalog_id, h.poster_path FROM cm JOIN h ON cm.lr = h.k),
+best AS (SELECT movie_id, tier, catalog_id, poster_path,
+                row_number() OVER (PARTITION BY movie_id ORDER BY tier, search_rank, catalog_id) AS o
+         FROM cands QUALIFY o = 1),
+posters AS (SELECT m.movie_id, b.tier::INT AS tier, b.catalog_id,
+                   CASE WHEN b.poster_path IS NOT NULL
+                        THEN 'https://image.tmdb.org/t/p/w200' || b.poster_path END AS poster_url
+            FROM movies m LEFT JOIN best b USING (movie_id))"""
+
+POSTER_MATCH_SQL = "WITH " + POSTER_MATCH_CTE + " SELECT movie_id, tier, catalog_id, poster_url FROM posters"

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_selection
-from reelrank.operators.catalog import genre_match, request_genre_sets
+from reelrank.operators.catalog import GENRE_SETS_CTE, genre_match, request_genre_sets
+from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.scoring import score_users
 from reelrank.operators.stats import item_stats, user_activity
 from reelrank.operators.subset import MIN_RATINGS_THRESHOLD, sparse_users
@@ -260,3 +261,140 @@ def cold_start_recommend(requests: DataFrame, ratings: DataFrame, movies: DataFr
                                ratings, movies, model, list_depth(requests), k)
     return answered.select("request_id", "user_id", "rank", "movie_id", "title",
                            "predicted_rating", "method")
+
+
+# Reference SQL (DuckDB).  Lists rank before the title join, ties by movie id.
+_STATS_CTE = """st AS (SELECT movie_id, avg(rating) AS mean_rating, count(*) AS num_ratings
+                  FROM d GROUP BY movie_id)"""
+
+
+def _popularity_cte(depth: str) -> str:
+    return f"""pop AS (SELECT movie_id, mean_rating, num_ratings,
+                    row_number() OVER (ORDER BY mean_rating DESC, movie_id) AS rank
+             FROM st WHERE num_ratings >= 20 QUALIFY rank <= {depth})"""
+
+
+POPULARITY_LIST_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", " + _STATS_CTE + ", " + _popularity_cte("5")
+                       + """
+SELECT rank::INT AS rank, movie_id, title, mean_rating, num_ratings
+FROM pop JOIN movies USING (movie_id)""")
+
+POPULARITY_EXCLUDING_RATED_SQL = "WITH " + CLEAN_RATINGS_CTE + ", " + _STATS_CTE + """,
+sparse AS (SELECT user_id FROM d GROUP BY user_id HAVING count(*) < 5),
+cand AS (SELECT u.user_id, st.movie_id, st.mean_rating, st.num_ratings
+         FROM sparse u CROSS JOIN st
+         WHERE st.num_ratings >= 20 AND NOT EXISTS
+           (SELECT 1 FROM d WHERE d.user_id = u.user_id AND d.movie_id = st.movie_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mean_rating DESC, movie_id)
+                  AS rank FROM cand QUALIFY rank <= 5)
+SELECT user_id, rank::INT AS rank, movie_id, title, mean_rating, num_ratings
+FROM ranked JOIN movies USING (movie_id)"""
+
+USER_TOP_RATED_SQL = "WITH " + CLEAN_RATINGS_CTE + """,
+users AS (SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL),
+ranked AS (SELECT d.*, row_number() OVER (PARTITION BY d.user_id ORDER BY rating DESC, movie_id)
+                  AS rank FROM d JOIN users USING (user_id) QUALIFY rank <= 5)
+SELECT user_id, rank::INT AS rank, movie_id, title, rating FROM ranked JOIN movies USING (movie_id)"""
+
+
+def _genre_lists_cte(depth: str) -> str:
+    return f"""ms AS (SELECT m.genre_set, st.* FROM matches m JOIN st USING (movie_id)
+           WHERE len(m.genre_set) > 0),
+mx AS (SELECT genre_set, max(num_ratings) AS top FROM ms GROUP BY genre_set),
+kept AS (SELECT ms.* FROM ms JOIN mx USING (genre_set) WHERE num_ratings >= 50 OR top < 50),
+granked AS (SELECT genre_set, movie_id, mean_rating, num_ratings,
+                   row_number() OVER (PARTITION BY genre_set ORDER BY mean_rating DESC, movie_id)
+                   AS rank FROM kept QUALIFY rank <= {depth}),
+glists AS (SELECT genre_set, rank, movie_id, mean_rating, num_ratings FROM granked
+           UNION ALL
+           SELECT s.genre_set, p.rank, p.movie_id, p.mean_rating, p.num_ratings
+           FROM sets s CROSS JOIN pop p WHERE len(s.genre_set) = 0)"""
+
+
+GENRE_LISTS_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", " + _STATS_CTE + ", " + GENRE_SETS_CTE + ", "
+                   + _popularity_cte("5") + ", " + _genre_lists_cte("5") + """
+SELECT genre_set, rank::INT AS rank, movie_id, title, mean_rating, num_ratings
+FROM glists JOIN movies USING (movie_id)""")
+
+ELIGIBLE_PAIRS_SQL = "WITH " + CLEAN_RATINGS_CTE + """,
+users AS (SELECT DISTINCT user_id FROM rec_requests
+          WHERE user_id IS NOT NULL AND user_id IN (SELECT user_id FROM d)),
+sup AS (SELECT movie_id FROM d GROUP BY movie_id HAVING count(*) >= 20)
+SELECT u.user_id, s.movie_id FROM users u CROSS JOIN sup s
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.user_id = u.user_id AND d.movie_id = s.movie_id)"""
+
+
+def _personal_cte(users_sql: str, depth: str) -> str:
+    return f"""pusers AS ({users_sql}),
+sup AS (SELECT movie_id FROM d GROUP BY movie_id HAVING count(*) >= 20),
+cand AS (SELECT u.user_id, s.movie_id,
+                coalesce(list_dot_product(uf.factors, mf.factors), 0) + coalesce(mf.item_mean, 0)
+                  AS score
+         FROM pusers u CROSS JOIN sup s
+         LEFT JOIN user_factors uf ON uf.user_id = u.user_id
+         LEFT JOIN movie_factors mf ON mf.movie_id = s.movie_id
+         WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.user_id = u.user_id AND d.movie_id = s.movie_id)),
+plists AS (SELECT user_id, movie_id, score,
+                  row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank
+           FROM cand QUALIFY rank <= {depth})"""
+
+
+_REQUESTING_USERS = """SELECT DISTINCT user_id FROM rec_requests
+                       WHERE user_id IS NOT NULL AND user_id IN (SELECT user_id FROM d)"""
+
+PERSONALIZED_LISTS_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", " + _personal_cte(_REQUESTING_USERS, "5")
+                          + """
+SELECT user_id, rank::INT AS rank, movie_id, title, score AS predicted_rating
+FROM plists JOIN movies USING (movie_id)""")
+
+ALL_USER_LISTS_SQL = ("WITH " + CLEAN_RATINGS_CTE + ", "
+                      + _personal_cte("SELECT user_id FROM d GROUP BY user_id HAVING count(*) >= 5",
+                                      "5") + """
+SELECT user_id, rank::INT AS rank, movie_id, title, score AS predicted_rating
+FROM plists JOIN movies USING (movie_id)""")
+
+
+def _routing_sql(use_genres: bool) -> str:
+    genre_route = ("WHEN r.user_id IS NULL AND len(list_filter(string_split(r.genres, '|'), "
+                   "lambda x: x <> '')) > 0 THEN 'genre' ") if use_genres else ""
+    return ("WITH " + CLEAN_RATINGS_CTE + ", " + _STATS_CTE + ", " + GENRE_SETS_CTE + """,
+req AS (SELECT request_id, any_value(user_id) AS user_id, any_value(genres) AS genres,
+               coalesce(any_value(n_recs), 5) AS n
+        FROM rec_requests GROUP BY request_id),
+act AS (SELECT user_id, count(*) AS c FROM d GROUP BY user_id),
+routed AS (SELECT r.request_id, r.user_id, r.n,
+                  list_sort(list_distinct(list_filter(string_split(r.genres, '|'), lambda x: x <> '')))
+                    AS genre_set,
+                  CASE WHEN r.user_id IS NOT NULL AND coalesce(a.c, 0) >= 5 THEN 'personalized'
+                       """ + genre_route + """ELSE 'popularity' END AS method
+           FROM req r LEFT JOIN act a ON a.user_id = r.user_id), """
+            + _popularity_cte("(SELECT max(n) FROM routed)") + ", "
+            + _genre_lists_cte("(SELECT max(n) FROM routed)") + ", "
+            + _personal_cte("SELECT DISTINCT user_id FROM routed WHERE method = 'personalized'",
+                            "(SELECT max(n) FROM routed)") + """,
+answers AS (
+  SELECT r.request_id, r.user_id, r.method, NULL::VARCHAR[] AS genres_used, p.rank, p.movie_id,
+         p.score AS predicted_rating
+  FROM routed r JOIN plists p ON p.user_id = r.user_id
+  WHERE r.method = 'personalized' AND p.rank <= r.n
+  UNION ALL
+  SELECT r.request_id, r.user_id, r.method, r.genre_set, g.rank, g.movie_id, g.mean_rating
+  FROM routed r JOIN glists g ON g.genre_set = r.genre_set
+  WHERE r.method = 'genre' AND g.rank <= r.n
+  UNION ALL
+  SELECT r.request_id, r.user_id, r.method, NULL::VARCHAR[], p.rank, p.movie_id, p.mean_rating
+  FROM routed r JOIN pop p ON p.rank <= r.n
+  WHERE r.method = 'popularity')
+""")
+
+
+ROUTED_ANSWERS_SQL = _routing_sql(True) + """
+SELECT request_id, user_id, method, genres_used, rank::INT AS rank, movie_id, title, predicted_rating
+FROM answers JOIN movies USING (movie_id)"""
+
+TWO_WAY_ANSWERS_SQL = _routing_sql(False) + """
+SELECT request_id, user_id, rank::INT AS rank, movie_id, title, predicted_rating, method
+FROM answers JOIN movies USING (movie_id)"""
+
+ROUTE_COVERAGE_SQL = _routing_sql(True) + """
+SELECT method, count(*) AS n_requests FROM routed GROUP BY method"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
+from reelrank.operators.subset import ACTIVE_SUBSET_CTE
+
 
 def item_stats(ratings: DataFrame) -> DataFrame:
     """Mean rating and rating count per movie (partial then final aggregation)."""
@@ -77,7 +80,49 @@ def approx_most_rated(raw: DataFrame, n: int = 10, max_items_tracked: int = 1000
     ranked = hits.select(
         F.col("hit.item").cast("bigint").alias("movie_id"),
         F.col("hit.count").cast("double").alias("approx_num_ratings"))
-    from pyspark.sql import Window
     order = Window.orderBy(F.desc("approx_num_ratings"), F.asc("movie_id"))
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
                          "movie_id", "approx_num_ratings")
+
+
+# Reference SQL (DuckDB).
+_D = "WITH " + CLEAN_RATINGS_CTE
+
+ITEM_STATS_SQL = _D + """
+SELECT movie_id, avg(rating) AS mean_rating, count(*) AS num_ratings FROM d GROUP BY movie_id"""
+
+USER_ACTIVITY_SQL = _D + """,
+u AS (SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, count(*) AS n FROM d GROUP BY user_id)
+SELECT u.user_id, coalesce(c.n, 0)::BIGINT AS n_ratings FROM u LEFT JOIN c USING (user_id)"""
+
+RATING_HISTOGRAM_SQL = _D + """
+SELECT rating, count(*) AS n FROM d GROUP BY rating"""
+
+
+def _sparsity_of(table: str) -> str:
+    return f"""
+SELECT n_ratings, n_users, n_movies,
+       CASE WHEN n_users * n_movies > 0
+            THEN 1 - n_ratings::DOUBLE / (n_users::DOUBLE * n_movies::DOUBLE) END AS sparsity,
+       CASE WHEN n_users * n_movies > 0
+            THEN n_users::DOUBLE * n_movies::DOUBLE * 8.0 / 1e6 END AS dense_mb
+FROM (SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+             count(DISTINCT movie_id) AS n_movies FROM {table}) AS c"""
+
+
+SUBSET_SPARSITY_SQL = "WITH " + ACTIVE_SUBSET_CTE + _sparsity_of("s")
+
+RATINGS_PROFILE_SQL = _D + _sparsity_of("d")
+
+DATASET_PROFILE_SQL = "WITH " + ACTIVE_SUBSET_CTE + """
+SELECT 'raw' AS stage, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies FROM movie_ratings
+UNION ALL
+SELECT 'subset', count(*), count(DISTINCT user_id), count(DISTINCT movie_id) FROM s"""
+
+MOST_RATED_SQL = _D + """,
+top AS (SELECT movie_id, count(*) AS num_ratings,
+               row_number() OVER (ORDER BY count(*) DESC, movie_id) AS rank
+        FROM d GROUP BY movie_id QUALIFY rank <= 10)
+SELECT rank::INT AS rank, movie_id, title, num_ratings FROM top JOIN movies USING (movie_id)"""

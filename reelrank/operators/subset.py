@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
+
 # Defaults of the training-subset cut.
 MOVIE_MIN_RATINGS = 100
 USER_MIN_RATINGS = 50
@@ -79,3 +81,38 @@ def active_subset(ratings: DataFrame, movie_min: int = MOVIE_MIN_RATINGS,
 def sparse_users(ratings: DataFrame, threshold: int = MIN_RATINGS_THRESHOLD) -> DataFrame:
     """Users with at least one and fewer than ``threshold`` ratings."""
     return key_counts(ratings, "user_id").where(F.col("n_ratings") < threshold)
+
+
+# Reference SQL (DuckDB).  Every statement starts from the clean table d.
+
+_ROWS = "SELECT user_id, movie_id, rating, timestamp FROM "
+
+MIN_ITEM_SUPPORT_SQL = ("WITH " + CLEAN_RATINGS_CTE + " " + _ROWS + """d
+WHERE movie_id IN (SELECT movie_id FROM d GROUP BY movie_id HAVING count(*) >= 100)""")
+
+MIN_USER_ACTIVITY_SQL = ("WITH " + CLEAN_RATINGS_CTE + " " + _ROWS + """d
+WHERE user_id IN (SELECT user_id FROM d GROUP BY user_id HAVING count(*) >= 50)""")
+
+CAP_TOP_USERS_SQL = ("WITH " + CLEAN_RATINGS_CTE + " " + _ROWS + """d
+WHERE user_id IN (SELECT user_id FROM d GROUP BY user_id
+                  ORDER BY count(*) DESC, user_id LIMIT 8000)""")
+
+CAP_TOP_ITEMS_SQL = ("WITH " + CLEAN_RATINGS_CTE + " " + _ROWS + """d
+WHERE movie_id IN (SELECT movie_id FROM d GROUP BY movie_id
+                   ORDER BY count(*) DESC, movie_id LIMIT 4000)""")
+
+# The active subset as common table expressions ending in s.
+ACTIVE_SUBSET_CTE = CLEAN_RATINGS_CTE + """,
+s1 AS (SELECT * FROM d WHERE movie_id IN
+       (SELECT movie_id FROM d GROUP BY movie_id HAVING count(*) >= 100)),
+s2 AS (SELECT * FROM s1 WHERE user_id IN
+       (SELECT user_id FROM s1 GROUP BY user_id HAVING count(*) >= 50)),
+s3 AS (SELECT * FROM s2 WHERE user_id IN
+       (SELECT user_id FROM s2 GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 8000)),
+s AS (SELECT * FROM s3 WHERE movie_id IN
+      (SELECT movie_id FROM s3 GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 4000))"""
+
+ACTIVE_SUBSET_SQL = "WITH " + ACTIVE_SUBSET_CTE + " " + _ROWS + "s"
+
+SPARSE_USERS_SQL = ("WITH " + CLEAN_RATINGS_CTE + """
+SELECT user_id, count(*) AS n_ratings FROM d GROUP BY user_id HAVING count(*) < 5""")

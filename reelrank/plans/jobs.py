@@ -244,3 +244,28 @@ def baseline_report(spark: SparkSession, root: str, out_dir: str, seed: int = 42
     rmse(preds, "baseline_prediction").write.mode("errorifexists").parquet(
         _out(out_dir, "baseline_rmse"))
     return preds
+
+
+def merge_new_ratings(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the versioned pair-keyed table in ``table_dir``:
+    the merged table becomes the newest version and is returned."""
+    from reelrank import schemas
+    from reelrank.operators.upsert import merge_ratings
+    from reelrank.sources import versioned
+    schema = schemas.RATINGS.simpleString()[len("struct<"):-1].replace(":", " ")
+    existing = versioned.read_latest(spark, table_dir, schema)
+    version = versioned.write_next(merge_ratings(existing, batch), table_dir, schema)
+    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={version}")
+
+
+# Reference SQL (DuckDB) of the served answers: routed lists with poster URLs.
+def _served_answers_sql() -> str:
+    from reelrank.operators.posters import POSTER_MATCH_CTE
+    from reelrank.operators.recommend import _routing_sql
+    return (_routing_sql(True) + ", " + POSTER_MATCH_CTE + """
+SELECT a.request_id, a.user_id, a.method, a.genres_used, a.rank::INT AS rank, a.movie_id, m.title,
+       a.predicted_rating, p.poster_url
+FROM answers a JOIN movies m USING (movie_id) LEFT JOIN posters p USING (movie_id)""")
+
+
+SERVED_ANSWERS_SQL = _served_answers_sql()

@@ -14,6 +14,7 @@ from reelrank.operators.scoring import score_users
 from reelrank.plans import jobs
 from reelrank.session import new_work_dir
 from reelrank.sources import files, tables
+from reelrank.streaming import ingest, serve
 
 # Steps of the resumed training run.
 RESUME_STEPS = 20
@@ -311,3 +312,35 @@ def rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.compare_with_item_means(_d(spark, root), jobs.saved_model(spark, root))
+
+
+# Streaming ------------------------------------------------------------------
+
+def _ingested(spark: SparkSession, root: str, name: str) -> ingest.IngestPaths:
+    paths = ingest.IngestPaths(new_work_dir(spark, name))
+    ingest.run_ingest(spark, tables.stream_source(root, "movie_ratings"), paths)
+    return paths
+
+
+def ingest_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.read_table(spark, _ingested(spark, root, "ingest_ratings_stream"))
+
+
+def stream_item_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.item_stats_view(spark, _ingested(spark, root, "stream_item_stats"))
+
+
+def stream_popularity_recommend(spark: SparkSession, root: str) -> DataFrame:
+    paths = _ingested(spark, root, "stream_popularity_recommend")
+    return ingest.popularity_view(spark, paths, tables.movies(spark, root))
+
+
+def stream_sparse_users(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.sparse_users_view(spark, _ingested(spark, root, "stream_sparse_users"))
+
+
+def stream_serve_requests(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_serve_requests")
+    serve.serve_requests(spark, tables.stream_source(root, "rec_requests"), out, _d(spark, root),
+                         tables.movies(spark, root), jobs.saved_model(spark, root))
+    return serve.read_answers(spark, out)

@@ -42,16 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Iterative jobs cut lineage and keep restartable state there, so it must be
     a folder every executor can reach.  Raises when the session names none.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        # The context appends a per-application subfolder; state that must
-        # survive a restart lives beside it, under the configured folder.
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        return (configured or root).rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if current:
+        # setCheckpointDir adds a per-application subfolder; state that must
+        # outlive the application goes beside it.
+        return current.rstrip("/").rsplit("/", 1)[0]
     raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
 
 

@@ -57,3 +57,10 @@ def model_from_tables(movie_factors: DataFrame, user_factors: DataFrame) -> Fact
     m = movie_factors.select([F.col(f.name).cast(f.dataType) for f in schemas.MOVIE_FACTORS.fields])
     u = user_factors.select([F.col(f.name).cast(f.dataType) for f in schemas.USER_FACTORS.fields])
     return FactorModel(movies=m, users=u)
+
+
+# Reference SQL (DuckDB): both sides of the saved model as one table.
+SAVED_MODEL_ROWS_SQL = """
+SELECT 'movie' AS side, movie_id AS id, item_mean, factors FROM movie_factors
+UNION ALL
+SELECT 'user', user_id, NULL::DOUBLE, factors FROM user_factors"""

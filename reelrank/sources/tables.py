@@ -12,6 +12,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(root: str, name: str) -> str:
+    """A streaming file-source path for table ``name``.
+
+    The file source needs a directory or a glob; the one-character class
+    makes the path a glob that matches exactly the table's file or folder.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` and cast it to its declared schema.
 
