@@ -59,10 +59,20 @@ def _csv_reader(spark: SparkSession):
             .option("mode", "PERMISSIVE"))
 
 
+# Stands for a quoted empty field while parsing, so that it reads back as an
+# empty string and only an unquoted empty field reads as null.
+_QUOTED_EMPTY = "\u0001\u0002"
+
+
 def read_csv_header(spark: SparkSession, path: str, schema=schemas.MOVIES) -> DataFrame:
     """Header CSV with RFC-4180 quoting (doubled inner quotes, quoted commas
-    and line breaks); padding inside values is kept and empty fields are null."""
-    return _csv_reader(spark).schema(schema).csv(path)
+    and line breaks); padding inside values is kept, an unquoted empty field
+    is null and a quoted empty field ``""`` is the empty string."""
+    df = _csv_reader(spark).option("emptyValue", _QUOTED_EMPTY).schema(schema).csv(path)
+    return df.select([
+        (F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name))
+         if f.dataType.simpleString() == "string" else F.col(f.name)).alias(f.name)
+        for f in df.schema.fields])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
