@@ -18,6 +18,7 @@ from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.scoring import score_users
 from reelrank.operators.stats import item_stats, user_activity
 from reelrank.operators.subset import MIN_RATINGS_THRESHOLD, sparse_users
+from reelrank.session import checkpoint_root
 from reelrank.sources.model_store import FactorModel
 
 DEFAULT_N = 5
@@ -37,11 +38,13 @@ def with_titles(ranked: DataFrame, movies: DataFrame) -> DataFrame:
     return ranked.join(movies.select("movie_id", "title"), "movie_id", "inner")
 
 
-def popularity_list(ratings: DataFrame, n: int, min_ratings: int = POPULARITY_MIN_RATINGS) -> DataFrame:
+def popularity_list(ratings: DataFrame, n: int, min_ratings: int = POPULARITY_MIN_RATINGS,
+                    stats: DataFrame | None = None) -> DataFrame:
     """The n best movies by mean rating among those with at least
     ``min_ratings`` ratings: (rank, movie_id, mean_rating, num_ratings).
     The list has at most n rows, so ranking it in one task is bounded."""
-    top = (item_stats(ratings).where(F.col("num_ratings") >= min_ratings)
+    stats = stats if stats is not None else item_stats(ratings)
+    top = (stats.where(F.col("num_ratings") >= min_ratings)
            .orderBy(*_by_mean()).limit(n))
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_mean())).cast("int"))
 
@@ -77,7 +80,8 @@ def popularity_excluding(ratings: DataFrame, movies: DataFrame, n: int = DEFAULT
 
 def genre_lists(genre_sets: DataFrame, ratings: DataFrame, movies: DataFrame, n: int,
                 min_ratings: int = GENRE_MIN_RATINGS,
-                fallback_min_ratings: int = POPULARITY_MIN_RATINGS) -> DataFrame:
+                fallback_min_ratings: int = POPULARITY_MIN_RATINGS,
+                item_table: DataFrame | None = None) -> DataFrame:
     """Ranked (genre_set, rank, movie_id, mean_rating, num_ratings) lists.
 
     Per selection: matching movies with a rating; if any reaches
@@ -86,7 +90,8 @@ def genre_lists(genre_sets: DataFrame, ratings: DataFrame, movies: DataFrame, n:
     """
     sets = genre_sets.select("genre_set").distinct()
     matches = genre_match(sets.where(F.size("genre_set") > 0), movies)
-    stats = matches.join(item_stats(ratings), "movie_id")
+    per_movie = item_table if item_table is not None else item_stats(ratings)
+    stats = matches.join(per_movie, "movie_id")
     best = stats.groupBy("genre_set").agg(F.max("num_ratings").alias("_max"))
     kept = (stats.join(best, "genre_set")
             .where((F.col("num_ratings") >= min_ratings) | (F.col("_max") < min_ratings)))
@@ -96,7 +101,8 @@ def genre_lists(genre_sets: DataFrame, ratings: DataFrame, movies: DataFrame, n:
               .select("genre_set", "rank", "movie_id", "mean_rating", "num_ratings"))
     empty = sets.where(F.size("genre_set") == 0).select(
         "genre_set", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank"))
-    fallback = empty.join(F.broadcast(popularity_list(ratings, n, fallback_min_ratings)), "rank")
+    fallback = empty.join(F.broadcast(popularity_list(ratings, n, fallback_min_ratings, per_movie)),
+                          "rank")
     return ranked.unionByName(fallback.select(*ranked.columns))
 
 
@@ -121,14 +127,17 @@ def user_history(requests: DataFrame, ratings: DataFrame, movies: DataFrame,
     return with_titles(ranked, movies).select("user_id", "rank", "movie_id", "title", "rating")
 
 
-def supported_movies(ratings: DataFrame, min_ratings: int = CANDIDATE_MIN_RATINGS) -> DataFrame:
-    return (item_stats(ratings).where(F.col("num_ratings") >= min_ratings).select("movie_id"))
+def supported_movies(ratings: DataFrame, min_ratings: int = CANDIDATE_MIN_RATINGS,
+                     stats: DataFrame | None = None) -> DataFrame:
+    stats = stats if stats is not None else item_stats(ratings)
+    return stats.where(F.col("num_ratings") >= min_ratings).select("movie_id")
 
 
 def candidate_items(ratings: DataFrame, model: FactorModel,
-                    min_ratings: int = CANDIDATE_MIN_RATINGS) -> DataFrame:
+                    min_ratings: int = CANDIDATE_MIN_RATINGS,
+                    stats: DataFrame | None = None) -> DataFrame:
     """Well-supported movies with their saved factors and mean (may be null)."""
-    return supported_movies(ratings, min_ratings).join(
+    return supported_movies(ratings, min_ratings, stats).join(
         model.movies.select("movie_id", "item_mean", "factors"), "movie_id", "left")
 
 
@@ -152,10 +161,11 @@ def eligible_candidates(requests: DataFrame, ratings: DataFrame,
 
 
 def personalized_lists(users: DataFrame, ratings: DataFrame, model: FactorModel, n: int,
-                       k: int = NUM_FACTORS, min_ratings: int = CANDIDATE_MIN_RATINGS) -> DataFrame:
+                       k: int = NUM_FACTORS, min_ratings: int = CANDIDATE_MIN_RATINGS,
+                       stats: DataFrame | None = None) -> DataFrame:
     """(user_id, rank, movie_id, predicted_rating): top n unrated, supported
     movies by the model score x_m . t_u + item_mean (unclipped)."""
-    return score_users(users, model.users, candidate_items(ratings, model, min_ratings),
+    return score_users(users, model.users, candidate_items(ratings, model, min_ratings, stats),
                        ratings, k=k, n=n)
 
 
@@ -222,21 +232,28 @@ def answer_requests(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
                     model: FactorModel, depth: int, k: int = NUM_FACTORS) -> DataFrame:
     """Lists for routed requests: (request_id, user_id, method, genres_used,
     rank, movie_id, title, predicted_rating).  Each user, genre selection
-    and the popularity list is ranked once at ``depth`` and cut per request."""
+    and the popularity list is ranked once at ``depth`` and cut per request.
+    The per-movie statistics feed all three routes, so they are computed
+    once and checkpointed (one row per movie)."""
+    checkpoint_root(ratings.sparkSession)
+    stats = item_stats(ratings).checkpoint(eager=True)
+    # Every route reads the routed requests; write them once.
+    routed = routed.checkpoint(eager=True)
     pers_req = routed.where(F.col("method") == PERSONALIZED)
-    pers = personalized_lists(pers_req.select("user_id").distinct(), ratings, model, depth, k)
+    pers = personalized_lists(pers_req.select("user_id").distinct(), ratings, model, depth, k,
+                              stats=stats)
     pers_rows = (pers_req.join(pers, "user_id").where(F.col("rank") <= F.col("n"))
                  .select("request_id", "user_id", "method",
                          F.lit(None).cast("array<string>").alias("genres_used"),
                          "rank", "movie_id", "predicted_rating"))
     genre_req = routed.where(F.col("method") == GENRE)
-    glists = genre_lists(genre_req.select("genre_set"), ratings, movies, depth)
+    glists = genre_lists(genre_req.select("genre_set"), ratings, movies, depth, item_table=stats)
     genre_rows = (genre_req.join(glists, "genre_set").where(F.col("rank") <= F.col("n"))
                   .select("request_id", "user_id", "method", F.col("genre_set").alias("genres_used"),
                           "rank", "movie_id", F.col("mean_rating").alias("predicted_rating")))
     pop_req = routed.where(F.col("method") == POPULARITY).select(
         "request_id", "user_id", "method", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("rank"))
-    pop_rows = (pop_req.join(F.broadcast(popularity_list(ratings, depth)), "rank")
+    pop_rows = (pop_req.join(F.broadcast(popularity_list(ratings, depth, stats=stats)), "rank")
                 .select("request_id", "user_id", "method",
                         F.lit(None).cast("array<string>").alias("genres_used"),
                         "rank", "movie_id", F.col("mean_rating").alias("predicted_rating")))

@@ -9,10 +9,12 @@ when their measured size is small and splits skewed partitions otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
+from reelrank.session import checkpoint_root
 
 # Defaults of the training-subset cut.
 MOVIE_MIN_RATINGS = 100
@@ -62,6 +64,14 @@ def cap_top_items(ratings: DataFrame, n: int = MAX_MOVIES) -> DataFrame:
     return cap_top(ratings, "movie_id", n)
 
 
+def _top_keys(ratings: DataFrame, key: str, n: int) -> DataFrame:
+    return (key_counts(ratings, key).orderBy(F.desc("n_ratings"), F.asc(key)).limit(n).select(key))
+
+
+def _supported_keys(ratings: DataFrame, key: str, minimum: int) -> DataFrame:
+    return key_counts(ratings, key).where(F.col("n_ratings") >= minimum).select(key)
+
+
 def active_subset(ratings: DataFrame, movie_min: int = MOVIE_MIN_RATINGS,
                   user_min: int = USER_MIN_RATINGS, max_users: int = MAX_USERS,
                   max_movies: int = MAX_MOVIES) -> DataFrame:
@@ -70,12 +80,28 @@ def active_subset(ratings: DataFrame, movie_min: int = MOVIE_MIN_RATINGS,
     Each step recounts on the previous step's output.  The pass is not
     iterated to a fixed point, so later steps may push counts back under
     earlier thresholds.
+
+    Every step needs its input twice (to count and to filter), so chaining
+    the four cuts would repeat the whole plan 16 times.  Instead the ratings
+    are persisted while the four key sets (one row per kept movie or user,
+    small next to the ratings) are computed and checkpointed in turn; the
+    result is the ratings filtered once by the last movie and user sets.
     """
-    return (ratings
-            .transform(lambda d: min_item_support(d, movie_min))
-            .transform(lambda d: min_user_activity(d, user_min))
-            .transform(lambda d: cap_top_users(d, max_users))
-            .transform(lambda d: cap_top_items(d, max_movies)))
+    checkpoint_root(ratings.sparkSession)
+    d = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        movies1 = _supported_keys(d, "movie_id", movie_min).checkpoint(eager=True)
+        s1 = d.join(movies1, "movie_id", "left_semi")
+        users2 = _supported_keys(s1, "user_id", user_min).checkpoint(eager=True)
+        s2 = s1.join(users2, "user_id", "left_semi")
+        users3 = _top_keys(s2, "user_id", max_users).checkpoint(eager=True)
+        s3 = s1.join(users3, "user_id", "left_semi")
+        movies4 = _top_keys(s3, "movie_id", max_movies).checkpoint(eager=True)
+    finally:
+        d.unpersist()
+    # users3 lies within users2 and movies4 within movies1.
+    return (ratings.join(movies4, "movie_id", "left_semi").join(users3, "user_id", "left_semi")
+            .select(*ratings.columns))
 
 
 def sparse_users(ratings: DataFrame, threshold: int = MIN_RATINGS_THRESHOLD) -> DataFrame:

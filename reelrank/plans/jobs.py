@@ -12,6 +12,7 @@ from reelrank.operators import catalog, cleaning, factorization, ranking, recomm
 from reelrank.operators.evaluation import baseline_predict, compare_models, rmse, score_pairs
 from reelrank.operators.identity import pseudonymize_users
 from reelrank.operators.posters import poster_match
+from reelrank.session import checkpoint_root
 from reelrank.sources import files, tables
 from reelrank.sources.model_store import FactorModel, model_from_tables, save_model
 
@@ -31,6 +32,7 @@ class TrainParams:
     alpha: float = factorization.ALPHA
     steps: int = factorization.NUM_STEPS
     seed: int = factorization.SEED
+    save_every_step: bool = False
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -42,6 +44,14 @@ def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.interaction_table(tables.ratings(spark, root))
 
 
+def shared_clean_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The interaction table written once to the shared checkpoint folder,
+    for jobs that read it in several branches (each branch then scans the
+    written copy instead of re-aggregating the raw feed)."""
+    checkpoint_root(spark)
+    return clean_ratings(spark, root).checkpoint(eager=True)
+
+
 def active_subset(spark: SparkSession, root: str, params: SubsetParams = SubsetParams()) -> DataFrame:
     return subset.active_subset(clean_ratings(spark, root), params.movie_min, params.user_min,
                                 params.max_users, params.max_movies)
@@ -99,7 +109,8 @@ def most_rated(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
 def train_model(spark: SparkSession, ratings: DataFrame, state_dir: str,
                 params: TrainParams = TrainParams(), initial: DataFrame | None = None):
     return factorization.train(ratings, state_dir, initial=initial, k=params.k, lam=params.lam,
-                               alpha=params.alpha, steps=params.steps, seed=params.seed)
+                               alpha=params.alpha, steps=params.steps, seed=params.seed,
+                               save_every_step=params.save_every_step)
 
 
 def train_recommender_model(spark: SparkSession, root: str, out_dir: str,
@@ -155,7 +166,7 @@ def serve_recommendation_requests(spark: SparkSession, root: str, out_dir: str)
     """Answer every distinct logged request with titles and poster URLs and
     write each requesting user's top-rated history beside the answers."""
     requests = tables.rec_requests(spark, root)
-    d = clean_ratings(spark, root)
+    d = shared_clean_ratings(spark, root)
     movies = tables.movies(spark, root)
     model = saved_model(spark, root)
     answers = recommend.route_recommend(requests, d, movies, model)
@@ -178,7 +189,7 @@ def pseudonymize(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -
 
 
 def recommend_all_users(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    d = clean_ratings(spark, root)
+    d = shared_clean_ratings(spark, root)
     lists = recommend.recommend_all_users(d, tables.movies(spark, root), saved_model(spark, root))
     lists.write.mode("errorifexists").parquet(_out(out_dir, "recommendations"))
     return spark.read.parquet(_out(out_dir, "recommendations"))

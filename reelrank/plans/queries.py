@@ -24,6 +24,11 @@ def _d(spark: SparkSession, root: str) -> DataFrame:
     return jobs.clean_ratings(spark, root)
 
 
+def _shared_d(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table, written once, for queries that read it several times."""
+    return jobs.shared_clean_ratings(spark, root)
+
+
 # Jobs -----------------------------------------------------------------------
 
 def build_training_subset(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +48,7 @@ def holdout_evaluate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cold_start_recommend(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.cold_start_recommend(tables.rec_requests(spark, root), _d(spark, root),
+    return recommend.cold_start_recommend(tables.rec_requests(spark, root), _shared_d(spark, root),
                                           tables.movies(spark, root), jobs.saved_model(spark, root))
 
 
@@ -220,11 +225,11 @@ def popularity_recommend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_excluding(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.popularity_excluding(_d(spark, root), tables.movies(spark, root))
+    return recommend.popularity_excluding(_shared_d(spark, root), tables.movies(spark, root))
 
 
 def genre_recommend(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.genre_recommend(tables.rec_requests(spark, root), _d(spark, root),
+    return recommend.genre_recommend(tables.rec_requests(spark, root), _shared_d(spark, root),
                                      tables.movies(spark, root))
 
 
@@ -234,16 +239,16 @@ def user_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eligible_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.eligible_candidates(tables.rec_requests(spark, root), _d(spark, root))
+    return recommend.eligible_candidates(tables.rec_requests(spark, root), _shared_d(spark, root))
 
 
 def personalized_recommend(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.personalized_recommend(tables.rec_requests(spark, root), _d(spark, root),
+    return recommend.personalized_recommend(tables.rec_requests(spark, root), _shared_d(spark, root),
                                             tables.movies(spark, root), jobs.saved_model(spark, root))
 
 
 def route_recommend(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.route_recommend(tables.rec_requests(spark, root), _d(spark, root),
+    return recommend.route_recommend(tables.rec_requests(spark, root), _shared_d(spark, root),
                                      tables.movies(spark, root), jobs.saved_model(spark, root))
 
 
@@ -258,11 +263,11 @@ def init_factors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mf_cost(spark: SparkSession, root: str) -> DataFrame:
-    return factorization.mf_cost(_d(spark, root), jobs.saved_model(spark, root))
+    return factorization.mf_cost(_shared_d(spark, root), jobs.saved_model(spark, root))
 
 
 def mf_gradients(spark: SparkSession, root: str) -> DataFrame:
-    return factorization.mf_gradients(_d(spark, root), jobs.saved_model(spark, root))
+    return factorization.mf_gradients(_shared_d(spark, root), jobs.saved_model(spark, root))
 
 
 def mf_train(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +284,7 @@ def _resumed_run(spark: SparkSession, root: str, name: str):
     s.write.parquet(f"{work}/subset")
     start = factorization.model_state(jobs.saved_model(spark, root))
     return jobs.train_model(spark, spark.read.parquet(f"{work}/subset"), f"{work}/state",
-                            jobs.TrainParams(steps=RESUME_STEPS), initial=start)
+                            jobs.TrainParams(steps=RESUME_STEPS, save_every_step=True), initial=start)
 
 
 def mf_train_resume(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +297,7 @@ def mf_loss_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_all(spark: SparkSession, root: str) -> DataFrame:
-    d = _d(spark, root)
+    d = _shared_d(spark, root)
     model = jobs.saved_model(spark, root)
     users = recommend.requesting_users(tables.rec_requests(spark, root), d)
     items = d.select("movie_id").distinct().join(
@@ -311,7 +316,7 @@ def rmse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.compare_with_item_means(_d(spark, root), jobs.saved_model(spark, root))
+    return evaluation.compare_with_item_means(_shared_d(spark, root), jobs.saved_model(spark, root))
 
 
 # Streaming ------------------------------------------------------------------
@@ -341,6 +346,6 @@ def stream_sparse_users(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_serve_requests(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_serve_requests")
-    serve.serve_requests(spark, tables.stream_source(root, "rec_requests"), out, _d(spark, root),
+    serve.serve_requests(spark, tables.stream_source(root, "rec_requests"), out, _shared_d(spark, root),
                          tables.movies(spark, root), jobs.saved_model(spark, root))
     return serve.read_answers(spark, out)
