@@ -34,3 +34,13 @@ def test_sparse_users_excludes_five(spark):
     pairs = [(1, m) for m in range(4)] + [(2, m) for m in range(5)]
     got = {(r.user_id, r.n_ratings) for r in subset.sparse_users(_df(spark, pairs)).collect()}
     assert got == {(1, 4)}
+
+
+def test_rating_pivot_fills_zeros_and_masks(spark):
+    from reelrank.operators.pivot import rating_pivot
+    d = spark.createDataFrame([(1, 10, 4.0, 0), (2, 10, 3.0, 0), (2, 20, 5.0, 0), (3, 30, 1.0, 0)],
+                              RATINGS)
+    rows = {r.movie_id: r for r in rating_pivot(d, [2, 1]).collect()}
+    assert set(rows) == {10, 20}
+    assert (rows[10].r_1, rows[10].r_2, rows[10].m_1, rows[10].m_2) == (4.0, 3.0, 1, 1)
+    assert (rows[20].r_1, rows[20].m_1, rows[20].r_2) == (0.0, 0, 5.0)
