@@ -113,7 +113,7 @@ def genre_match(genre_sets: DataFrame, movies: DataFrame) -> DataFrame:
     return members.join(movie_genres, "genre").select("genre_set", "movie_id").distinct()
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 ATTACHED_TITLES_SQL = "WITH " + CLEAN_RATINGS_CTE + """
 SELECT d.user_id, d.movie_id, d.rating, m.title FROM d JOIN movies m USING (movie_id)"""
 

@@ -115,7 +115,7 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named after the input tables).
+# Equivalent SQL (DuckDB, over views named after the input tables).
 
 # The clean interaction table as a common table expression named d.
 CLEAN_RATINGS_CTE = """d AS (

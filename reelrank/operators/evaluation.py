@@ -69,7 +69,7 @@ def compare_with_item_means(ratings: DataFrame, model: FactorModel, k: int = NUM
     return compare_models(preds)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 _SCORED_CTE = """sp AS (
   SELECT d.user_id, d.movie_id, d.rating,
          coalesce(list_dot_product(u.factors, m.factors), 0) + coalesce(m.item_mean, 0)

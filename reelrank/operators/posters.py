@@ -46,7 +46,7 @@ def poster_match(movies: DataFrame, hits: DataFrame, base_url: str = POSTER_BASE
                            F.concat(F.lit(base_url), F.col("hit.poster_path"))).alias("poster_url")))
 
 
-# Reference SQL (DuckDB) of the three-tier match.
+# Equivalent SQL (DuckDB) of the three-tier match.
 POSTER_MATCH_CTE = CLEAN_TITLES_CTE + """,
 cm AS (SELECT movie_id, lower(clean_title) AS lc, year, lower(title) AS lr FROM titles),
 h AS (SELECT lower(title) AS k, year AS hy, search_rank, catalog_id, poster_path FROM poster_hits),

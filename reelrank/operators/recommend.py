@@ -280,7 +280,7 @@ def cold_start_recommend(requests: DataFrame, ratings: DataFrame, movies: DataFr
                            "predicted_rating", "method")
 
 
-# Reference SQL (DuckDB).  Lists rank before the title join, ties by movie id.
+# Equivalent SQL (DuckDB).  Lists rank before the title join, ties by movie id.
 _STATS_CTE = """st AS (SELECT movie_id, avg(rating) AS mean_rating, count(*) AS num_ratings
                   FROM d GROUP BY movie_id)"""
 

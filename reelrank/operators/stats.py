@@ -85,7 +85,7 @@ def approx_most_rated(raw: DataFrame, n: int = 10, max_items_tracked: int = 1000
                          "movie_id", "approx_num_ratings")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 _D = "WITH " + CLEAN_RATINGS_CTE
 
 ITEM_STATS_SQL = _D + """

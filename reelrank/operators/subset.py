@@ -109,7 +109,7 @@ def sparse_users(ratings: DataFrame, threshold: int = MIN_RATINGS_THRESHOLD) ->
     return key_counts(ratings, "user_id").where(F.col("n_ratings") < threshold)
 
 
-# Reference SQL (DuckDB).  Every statement starts from the clean table d.
+# Equivalent SQL (DuckDB).  Every statement starts from the clean table d.
 
 _ROWS = "SELECT user_id, movie_id, rating, timestamp FROM "
 

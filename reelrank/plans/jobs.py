@@ -269,7 +269,7 @@ def merge_new_ratings(spark: SparkSession, table_dir: str, batch: DataFrame) ->
     return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={version}")
 
 
-# Reference SQL (DuckDB) of the served answers: routed lists with poster URLs.
+# Equivalent SQL (DuckDB) of the served answers: routed lists with poster URLs.
 def _served_answers_sql() -> str:
     from reelrank.operators.posters import POSTER_MATCH_CTE
     from reelrank.operators.recommend import _routing_sql

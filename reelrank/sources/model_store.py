@@ -59,7 +59,7 @@ def model_from_tables(movie_factors: DataFrame, user_factors: DataFrame) -> Fact
     return FactorModel(movies=m, users=u)
 
 
-# Reference SQL (DuckDB): both sides of the saved model as one table.
+# Equivalent SQL (DuckDB): both sides of the saved model as one table.
 SAVED_MODEL_ROWS_SQL = """
 SELECT 'movie' AS side, movie_id AS id, item_mean, factors FROM movie_factors
 UNION ALL
