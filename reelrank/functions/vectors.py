@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def element(arr: Column, j: int) -> Column:
-    """Element j of a factor array, 0 when the array is missing."""
-    return F.coalesce(arr.getItem(j), F.lit(0.0))
+    """Element j (0-based) of a factor array, 0 when the array or the element is missing."""
+    return F.coalesce(F.try_element_at(arr, F.lit(j + 1)), F.lit(0.0))
 
 
 def dot(a: Column, b: Column, k: int) -> Column:

@@ -251,7 +251,8 @@ def answer_requests(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
     genre_rows = (genre_req.join(glists, "genre_set").where(F.col("rank") <= F.col("n"))
                   .select("request_id", "user_id", "method", F.col("genre_set").alias("genres_used"),
                           "rank", "movie_id", F.col("mean_rating").alias("predicted_rating")))
-    pop_req = routed.where(F.col("method") == POPULARITY).select(
+    # sequence(1, n) counts down for n < 1, so such requests are left out.
+    pop_req = routed.where((F.col("method") == POPULARITY) & (F.col("n") >= 1)).select(
         "request_id", "user_id", "method", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("rank"))
     pop_rows = (pop_req.join(F.broadcast(popularity_list(ratings, depth, stats=stats)), "rank")
                 .select("request_id", "user_id", "method",
