@@ -15,6 +15,7 @@ from reelrank.plans import jobs
 from reelrank.session import new_work_dir
 from reelrank.sources import files, tables
 from reelrank.streaming import ingest, serve
+from reelrank.streaming import stats as stream_stats
 
 # Steps of the resumed training run.
 RESUME_STEPS = 20
@@ -331,17 +332,23 @@ def ingest_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_table(spark, _ingested(spark, root, "ingest_ratings_stream"))
 
 
+def _stats_stream(spark: SparkSession, root: str, name: str) -> str:
+    out = new_work_dir(spark, name)
+    stream_stats.run_stats_stream(spark, tables.stream_source(root, "movie_ratings"), out)
+    return out
+
+
 def stream_item_stats(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.item_stats_view(spark, _ingested(spark, root, "stream_item_stats"))
+    return stream_stats.item_stats_view(spark, _stats_stream(spark, root, "stream_item_stats"))
 
 
 def stream_popularity_recommend(spark: SparkSession, root: str) -> DataFrame:
-    paths = _ingested(spark, root, "stream_popularity_recommend")
-    return ingest.popularity_view(spark, paths, tables.movies(spark, root))
+    out = _stats_stream(spark, root, "stream_popularity_recommend")
+    return stream_stats.popularity_view(spark, out, tables.movies(spark, root))
 
 
 def stream_sparse_users(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.sparse_users_view(spark, _ingested(spark, root, "stream_sparse_users"))
+    return stream_stats.sparse_users_view(spark, _stats_stream(spark, root, "stream_sparse_users"))
 
 
 def stream_serve_requests(spark: SparkSession, root: str) -> DataFrame:

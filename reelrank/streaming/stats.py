@@ -1,0 +1,122 @@
+"""Streaming per-movie statistics and per-user counts kept current.
+
+A stateful operator keyed by (user_id, movie_id) holds each pair's latest
+(timestamp, rating) in Spark's state store.  For every micro-batch it emits
+one change row per pair whose latest value moved: the old and new rating
+and whether the pair is new.  Repeated rows and late rows older than the
+pair's current value change nothing and emit nothing.  Each micro-batch then
+appends per-movie deltas (rating sum, pair count) and per-user deltas (new
+pairs) under its batch id; a replayed batch writes another copy under the
+same id and readers keep one copy per id, so nothing is counted twice.  The
+views sum the deltas: per-movie mean and count, the popularity list, and
+users with fewer than five rated movies.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from reelrank.operators import cleaning, recommend, subset
+from reelrank.streaming.ingest import ratings_stream
+
+CHANGE_SCHEMA = "user_id long, movie_id long, old_rating double, new_rating double, new_pair int"
+PAIR_STATE_SCHEMA = "timestamp long, rating double"
+MOVIE_DELTA_SCHEMA = "movie_id long, rating_sum double, n long"
+USER_DELTA_SCHEMA = "user_id long, n long"
+
+
+def _latest_per_pair(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    user_id, movie_id = key
+    old = state.get if state.exists else None
+    best = old
+    for pdf in batches:
+        ts = pdf["timestamp"].to_numpy()
+        rating = pdf["rating"].to_numpy()
+        i = np.lexsort((rating, ts))[-1]
+        cand = (int(ts[i]), float(rating[i]))
+        if best is None or cand > best:
+            best = cand
+    if best != old:
+        state.update(best)
+        yield pd.DataFrame({"user_id": [user_id], "movie_id": [movie_id],
+                            "old_rating": [np.nan if old is None else old[1]],
+                            "new_rating": [best[1]], "new_pair": [1 if old is None else 0]})
+
+
+def _folder(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def run_stats_stream(spark: SparkSession, source: str, root: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Fold every file available in ``source`` into the delta logs and stop."""
+    valid = ratings_stream(spark, source, max_files_per_trigger).where(cleaning.is_valid())
+    changes = valid.groupBy("user_id", "movie_id").applyInPandasWithState(
+        _latest_per_pair, CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            movies = batch.groupBy("movie_id").agg(
+                F.sum(F.col("new_rating") - F.coalesce(F.col("old_rating"), F.lit(0.0))).alias("rating_sum"),
+                F.sum("new_pair").cast("long").alias("n"))
+            users = (batch.where(F.col("new_pair") == 1).groupBy("user_id")
+                     .agg(F.count(F.lit(1)).alias("n")))
+            movies.write.parquet(_folder(root, f"movie_deltas/batch={batch_id}/attempt={attempt}"))
+            users.write.parquet(_folder(root, f"user_deltas/batch={batch_id}/attempt={attempt}"))
+        finally:
+            batch.unpersist()
+
+    q = (changes.writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", _folder(root, "_checkpoint"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def _deltas(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    path = _folder(root, name)
+    try:
+        log = (spark.read.schema(schema + ", batch long, attempt string")
+               .option("basePath", path).parquet(path))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema + ", batch long, attempt string")
+        raise
+    # One copy per batch id: the smallest attempt (a replay writes the same rows).
+    first = Window.partitionBy("batch")
+    return (log.withColumn("_first", F.min("attempt").over(first))
+            .where(F.col("attempt") == F.col("_first")).drop("_first"))
+
+
+def item_stats_view(spark: SparkSession, root: str) -> DataFrame:
+    """(movie_id, mean_rating, num_ratings) over the latest rating of every pair."""
+    sums = _deltas(spark, root, "movie_deltas", MOVIE_DELTA_SCHEMA).groupBy("movie_id").agg(
+        F.sum("rating_sum").alias("s"), F.sum("n").alias("num_ratings"))
+    return sums.where(F.col("num_ratings") > 0).select(
+        "movie_id", (F.col("s") / F.col("num_ratings")).alias("mean_rating"),
+        F.col("num_ratings").cast("bigint"))
+
+
+def popularity_view(spark: SparkSession, root: str, movies: DataFrame,
+                    n: int = recommend.DEFAULT_N,
+                    min_ratings: int = recommend.POPULARITY_MIN_RATINGS) -> DataFrame:
+    stats = item_stats_view(spark, root)
+    ranked = recommend.popularity_list(stats, n, min_ratings, stats=stats)
+    return recommend.with_titles(ranked, movies).select(
+        "rank", "movie_id", "title", "mean_rating", "num_ratings")
+
+
+def sparse_users_view(spark: SparkSession, root: str,
+                      threshold: int = subset.MIN_RATINGS_THRESHOLD) -> DataFrame:
+    counts = _deltas(spark, root, "user_deltas", USER_DELTA_SCHEMA).groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"))
+    return counts.where((F.col("n_ratings") >= 1) & (F.col("n_ratings") < threshold))

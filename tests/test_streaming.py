@@ -50,3 +50,23 @@ def test_serve_answers_each_request_once(spark, scratch):
     assert got == [(1, 1, 3), (1, 2, 2), (2, 1, 3), (2, 2, 2), (2, 3, 1), (3, 1, 3)]
     raw = serve.read_answers(spark, out)
     assert raw.groupBy("request_id", "rank").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stats_stream_replaces_re_rates_across_restarts(spark, scratch):
+    from reelrank.operators import stats as batch_stats, subset
+    from reelrank.streaming import stats as stream_stats
+    src = scratch + "/feed"
+    first = [(1, 10, 3.0, 100), (1, 10, 3.0, 100), (2, 10, 4.0, 5), (1, 20, 4.0, 50), (3, 20, 2.0, 1)]
+    second = [(1, 10, 5.0, 200), (2, 10, 1.0, 1), (1, 20, float("nan"), 60), (4, 30, 2.5, 9)]
+    _write_batch(spark, first, src, "part1")
+    out = scratch + "/stats"
+    stream_stats.run_stats_stream(spark, src + "/*", out)
+    _write_batch(spark, second, src, "part2")
+    stream_stats.run_stats_stream(spark, src + "/*", out)
+    stream_stats.run_stats_stream(spark, src + "/*", out)
+    d = cleaning.interaction_table(spark.createDataFrame(first + second, RATINGS))
+    got = sorted(stream_stats.item_stats_view(spark, out).collect())
+    assert got == sorted(batch_stats.item_stats(d).collect())
+    assert got == [(10, 4.5, 2), (20, 3.0, 2), (30, 2.5, 1)]
+    sparse = sorted(stream_stats.sparse_users_view(spark, out).collect())
+    assert sparse == sorted(subset.sparse_users(d).collect())
