@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelrank import schemas
 from reelrank.operators import cleaning, recommend, stats, subset
@@ -72,7 +73,8 @@ def read_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.schema(schemas.RATINGS.add("reason", "string")).parquet(paths.quarantine)
+    schema = StructType(schemas.RATINGS.fields + [StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(paths.quarantine)
 
 
 def ingest_ratings(spark: SparkSession, source: str, paths: IngestPaths,

@@ -29,6 +29,3 @@ def data_root():
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-
-RATINGS = "user_id long, movie_id long, rating double, timestamp long"
-MOVIES = "movie_id long, title string, genres string"

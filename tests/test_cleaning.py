@@ -1,6 +1,6 @@
 from reelrank.operators import cleaning
 
-from conftest import MOVIES, RATINGS
+from table_shapes import MOVIES, RATINGS
 
 NAN, INF = float("nan"), float("inf")
 

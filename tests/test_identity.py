@@ -2,7 +2,7 @@ import pytest
 
 from reelrank.operators.identity import NamePoolTooSmall, pseudonymize_users, resolve_display_names
 
-from conftest import RATINGS
+from table_shapes import RATINGS
 
 
 def _tokens(spark, firsts, lasts):

@@ -12,7 +12,7 @@ from reelrank.operators.identity import pseudonymize_users, resolve_display_name
 from reelrank.operators.ranking import train_test_split
 from reelrank.sources import tables
 
-from conftest import RATINGS
+from table_shapes import RATINGS
 
 
 def _planted(spark, n_users=80, n_movies=50, seed=11):

@@ -1,7 +1,7 @@
 from reelrank.operators import recommend
 from reelrank.sources.model_store import FactorModel
 
-from conftest import MOVIES, RATINGS
+from table_shapes import MOVIES, RATINGS
 
 REQUESTS = "request_id long, requested_at timestamp_ntz, user_id long, genres string, n_recs int"
 

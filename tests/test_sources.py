@@ -3,7 +3,7 @@ import math
 from reelrank.sources import files
 from reelrank.sources.model_store import FactorModel, load_model, model_rows, save_model
 
-from conftest import MOVIES, RATINGS
+from table_shapes import MOVIES, RATINGS
 
 # Awkward catalogue rows, made up for the test.
 TITLES = [

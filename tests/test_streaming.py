@@ -6,7 +6,7 @@ from reelrank.operators import cleaning, recommend
 from reelrank.sources.model_store import FactorModel
 from reelrank.streaming import ingest, serve
 
-from conftest import MOVIES, RATINGS
+from table_shapes import MOVIES, RATINGS
 
 
 def _write_batch(spark, rows, folder, name):

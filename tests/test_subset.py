@@ -1,6 +1,6 @@
 from reelrank.operators import subset
 
-from conftest import RATINGS
+from table_shapes import RATINGS
 
 
 def _df(spark, pairs):
