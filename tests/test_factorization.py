@@ -130,3 +130,15 @@ def test_initial_factors_are_seeded_normal_draws(spark):
     values = np.array([x for f in va.values() for x in f])
     assert len(values) >= 6000
     assert abs(values.mean()) < 0.01 and abs(values.std() - 0.1) < 0.005
+
+
+def test_background_snapshots_resume_exactly(spark, scratch):
+    ratings = _random_problem(spark, seed=9)
+    straight = fz.train(ratings, scratch + "/a", k=3, lam=2.0, alpha=0.01, steps=8)
+    fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=5)
+    resumed = fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=8)
+    assert resumed.history == pytest.approx(straight.history, rel=1e-12)
+    a = {(r.side, r.id): r.factors for r in fz.factor_rows(straight).collect()}
+    b = {(r.side, r.id): r.factors for r in fz.factor_rows(resumed).collect()}
+    for key in a:
+        assert a[key] == pytest.approx(b[key], rel=1e-10, abs=1e-12)
