@@ -5,7 +5,6 @@ fresh folder under the session's shared checkpoint folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators import (catalog, cleaning, evaluation, factorization, identity, ranking,
                                 recommend, stats, subset)
