@@ -88,7 +88,9 @@ def active_subset(ratings: DataFrame, movie_min: int = MOVIE_MIN_RATINGS,
     result is the ratings filtered once by the last movie and user sets.
     """
     checkpoint_root(ratings.sparkSession)
-    d = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    level = ratings.storageLevel
+    cached_by_caller = level.useMemory or level.useDisk
+    d = ratings if cached_by_caller else ratings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         movies1 = _supported_keys(d, "movie_id", movie_min).checkpoint(eager=True)
         s1 = d.join(movies1, "movie_id", "left_semi")
@@ -98,7 +100,8 @@ def active_subset(ratings: DataFrame, movie_min: int = MOVIE_MIN_RATINGS,
         s3 = s1.join(users3, "user_id", "left_semi")
         movies4 = _top_keys(s3, "movie_id", max_movies).checkpoint(eager=True)
     finally:
-        d.unpersist()
+        if not cached_by_caller:
+            d.unpersist()
     # users3 lies within users2 and movies4 within movies1.
     return (ratings.join(movies4, "movie_id", "left_semi").join(users3, "user_id", "left_semi")
             .select(*ratings.columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +64,20 @@ def build_training_subset(spark: SparkSession, root: str, out_dir: str,
     id lists and a profile report; returns the written subset."""
     raw = tables.ratings(spark, root)
     movies = tables.movies(spark, root)
-    d = cleaning.interaction_table(raw)
-    cut = subset.active_subset(d, params.movie_min, params.user_min, params.max_users,
-                               params.max_movies)
-    files.write_parquet(cut, _out(out_dir, "ratings_subset.parquet"))
-    written = spark.read.parquet(_out(out_dir, "ratings_subset.parquet"))
+    # The clean table feeds the cut and the before-profile; keep it for the job.
+    d = cleaning.interaction_table(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cut = subset.active_subset(d, params.movie_min, params.user_min, params.max_users,
+                                   params.max_movies)
+        files.write_parquet(cut, _out(out_dir, "ratings_subset.parquet"))
+        written = spark.read.parquet(_out(out_dir, "ratings_subset.parquet"))
+        before = stats.with_sparsity(stats.counts(d)).select(F.lit("before").alias("stage"), "*")
+        after = stats.with_sparsity(stats.counts(written)).select(F.lit("after").alias("stage"), "*")
+        before.unionByName(after).write.mode("errorifexists").parquet(
+            _out(out_dir, "profile.parquet"))
+    finally:
+        d.unpersist()
     files.write_csv(written, _out(out_dir, "ratings_subset.csv"))
-    before = stats.with_sparsity(stats.counts(d)).select(F.lit("before").alias("stage"), "*")
-    after = stats.with_sparsity(stats.counts(written)).select(F.lit("after").alias("stage"), "*")
-    before.unionByName(after).write.mode("errorifexists").parquet(_out(out_dir, "profile.parquet"))
     kept = catalog.restrict_catalog(movies, written)
     files.write_csv(kept, _out(out_dir, "movies_subset.csv"))
     files.write_csv(catalog.genre_matrix_wide(kept), _out(out_dir, "genre_matrix.csv"))
@@ -86,14 +92,18 @@ def build_training_subset(spark: SparkSession, root: str, out_dir: str,
 def explore_ratings_profile(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Profile of the clean ratings with the histogram, most-rated list and
     popularity baseline written beside it; returns the one-row profile."""
-    d = clean_ratings(spark, root)
+    # Four outputs read the clean table; keep it for the job.
+    d = clean_ratings(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     movies = tables.movies(spark, root)
-    stats.rating_histogram(d).write.mode("errorifexists").parquet(_out(out_dir, "rating_histogram"))
-    most_rated(d, movies).write.mode("errorifexists").parquet(_out(out_dir, "most_rated"))
-    recommend.popularity_recommend(d, movies).write.mode("errorifexists").parquet(
-        _out(out_dir, "popularity"))
-    profile = stats.sparsity(d)
-    profile.write.mode("errorifexists").parquet(_out(out_dir, "profile"))
+    try:
+        stats.rating_histogram(d).write.mode("errorifexists").parquet(
+            _out(out_dir, "rating_histogram"))
+        most_rated(d, movies).write.mode("errorifexists").parquet(_out(out_dir, "most_rated"))
+        recommend.popularity_recommend(d, movies).write.mode("errorifexists").parquet(
+            _out(out_dir, "popularity"))
+        stats.sparsity(d).write.mode("errorifexists").parquet(_out(out_dir, "profile"))
+    finally:
+        d.unpersist()
     return spark.read.parquet(_out(out_dir, "profile"))
 
 
