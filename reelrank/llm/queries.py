@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, language, mixing, quality, sharding, similarity, urls
+from reelrank.llm import decontamination, language, licenses, mixing, passages, quality, repeats, sharding, similarity, urls
 from reelrank.llm.frames import read
 
 
@@ -45,3 +46,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def similarity_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of similar documents of every document."""
     return similarity.similar_documents(read(spark, root, "documents"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    left = repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 30 words or more that repeat one of an earlier document."""
+    return passages.repeated_passages(read(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in the documents, with the bytes they take."""
+    return licenses.find_licenses(read(spark, root, "documents"))

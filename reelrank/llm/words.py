@@ -24,6 +24,9 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # ASCII bytes that are no letters or digits; bytes of other scripts are kept.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+# Each byte with A to Z in lower case, for work that needs the text's own byte positions.
+SMALL_LETTERS = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+
 _powers = {_BASE: np.ones(1, dtype=np.uint64), _INVERSE: np.ones(1, dtype=np.uint64)}
 
 
@@ -42,14 +45,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column without nulls in a row, and where each value begins."""
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], dtype=np.int64)[values.offset:values.offset + len(values) + 1] \
+        if len(values) else np.zeros(1, dtype=np.int64)
+    if values.buffers()[2] is None:
+        return np.zeros(0, dtype=np.uint8), offsets - offsets[0]
+    return np.frombuffer(values.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in a row, and where each begins; a null is empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or texts.buffers()[2] is None:
-        return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
-    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
-    return data, offsets - offsets[0]
+    """The UTF-8 bytes of all texts, and where each begins; a null is empty."""
+    return binary_bytes(pc.fill_null(texts, ""))
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -70,6 +78,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of every run of ``size`` bytes."""
+    if len(data) < size:
+        return np.zeros(0, dtype=np.uint64)
+    values = (data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
+    return mix((sums[size:] - sums[:-size]) * _power(_INVERSE, len(data) - size + 1))
+
+
 @dataclass
 class Words:
     """Words of a block of texts: text number, byte span and hash of each."""
