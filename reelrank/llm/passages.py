@@ -21,8 +21,8 @@ from reelrank.llm.similarity import similar_texts
 from reelrank.llm.words import PUNCTUATION, SMALL_LETTERS, Words, mix, split, text_bytes
 
 LEAST_WORDS = 30
-LEAST_PART = 8
-PART_SENTENCES = 4
+LEAST_PART = 5
+PART_SENTENCES = 2
 
 _STOPS = np.isin(np.arange(256), np.frombuffer(b".!?\n", dtype=np.uint8))
 

@@ -12,9 +12,9 @@ times larger than the corpus.  Here only suffixes that can repeat are sorted:
    of repeated passages.  The suffixes that start in them are sorted, and of
    each run that agrees in 100 bytes all but the first repeat.
 
-An anchor counts once per place in a text, so even one that a third of all
-documents hold is a small part of the stretches; they are sorted on disk, not
-gathered.  Anchors with very many different stretches are settled window by
+Repeats within a text are settled before anything is sent, so a text has an
+anchor only a few times, and even one that a third of all documents hold is a
+small part of the stretches; they are sorted on disk, not gathered.  Anchors with very many different stretches are settled window by
 window with a combined minimum instead.
 """
 
@@ -88,17 +88,30 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _anchored(keyed: DataFrame) -> DataFrame:
-    """One row per stretch; ``at`` holds the salt and the first window."""
+    """One row per stretch; ``at`` holds the salt and the first window.
+
+    Stretches equal to an earlier one of their own text are marked ``again``.
+    """
     schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("content", T.IntegerType()),
                            T.StructField("rank", T.LongType()), T.StructField("at", T.LongType()),
-                           T.StructField("n", T.IntegerType())])
+                           T.StructField("n", T.IntegerType()), T.StructField("again", T.BooleanType())])
 
     def work(block: pa.RecordBatch) -> dict:
         found = stretches(*text_bytes(block.column(2)))
-        rank, salt = (block.column(i).to_numpy()[found["text"]] for i in (0, 1))
-        return {"anchor": found["anchor"].view(np.int64),
-                "content": (found["content"] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                "rank": rank, "at": (salt << _START_BITS) + found["start"], "n": found["n"]}
+        text, anchor, content, start, n = (found[c] for c in ("text", "anchor", "content", "start", "n"))
+        order = np.lexsort((start, content, anchor, text))
+        again = np.zeros(len(text), dtype=bool)
+        again[order[1:]] = np.all([np.diff(c[order]) == 0 for c in (text, anchor, content)], axis=0)
+        # Neighbouring repeats within a text become one row, and meet no others.
+        joined = again & np.append(False, again[:-1]) & (np.diff(text, prepend=-1) == 0)
+        head = np.flatnonzero(~joined)
+        n = np.add.reduceat(n, head) if len(head) else n
+        text, anchor, content, start, again = (c[head] for c in (text, anchor, content, start, again))
+        rank, salt = (block.column(i).to_numpy()[text] for i in (0, 1))
+        at = (salt << _START_BITS) + start
+        anchor = np.where(again, mix(mix(rank.view(np.uint64)) + at.view(np.uint64)), anchor)
+        return {"anchor": anchor.view(np.int64), "content": (content >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                "rank": rank, "at": at, "n": n, "again": again}
 
     return map_text(keyed.select("rank", "salt", "text"), schema, work)
 
@@ -110,8 +123,8 @@ def _marked(docs: DataFrame) -> DataFrame:
     every = Window.partitionBy("anchor")
     return (_anchored(docs).withColumn("place", F.rank().over(equal))
             .withColumns({"low": F.min("content").over(every), "high": F.max("content").over(every)})
-            .where("place > 1 or low != high")
-            .select(F.when(F.col("place") == 1, F.col("anchor")).alias("anchor"), "rank", "at", "n"))
+            .where("again or place > 1 or low != high")
+            .select(F.when((F.col("place") == 1) & ~F.col("again"), F.col("anchor")).alias("anchor"), "rank", "at", "n"))
 
 
 def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
