@@ -89,7 +89,8 @@ def mix_pieces(sized: DataFrame, targets: list[tuple], seed: int = 42,
                block: int = BLOCK_WORDS) -> DataFrame:
     """What each slot of the mix takes: ``slot``, ``_row``, ``pass``, ``first_word``, ``words``.
 
-    ``sized`` has a unique ``_row``, ``source`` and ``size`` per document.
+    ``sized`` has a unique ``_row``, ``source`` and ``size`` per document, and
+    ``_key``, a hash of its content that decides its place in the shuffled source.
     """
     spark = sized.sparkSession
     goals = [round(target) for _, _, target in targets]
@@ -99,7 +100,7 @@ def mix_pieces(sized: DataFrame, targets: list[tuple], seed: int = 42,
                       T.StructField("_length", T.LongType()), T.StructField("_goal", T.LongType())]))
     rows = sum(n for _, n, _ in targets)
     buckets = max(256, rows // 10**9)
-    order = F.xxhash64(F.lit(seed), "_row")
+    order = F.xxhash64(F.lit(seed), "_key")
     # Word positions in the shuffled source: summed per bucket of documents, then within it.
     placed = (sized.where("size > 0")
               .join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("_name")))
@@ -127,7 +128,7 @@ def mix_pieces(sized: DataFrame, targets: list[tuple], seed: int = 42,
 def _sized(docs: DataFrame) -> DataFrame:
     """Size and source of every row, written with the row number that later steps refer to."""
     return keep(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                            .cast("long").alias("size"))
+                            .cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("_key"))
                 .withColumn("_row", F.monotonically_increasing_id()), "mixing")
 
 
@@ -157,7 +158,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     row, copies = free_name(docs, "_row"), free_name(docs, "_copies")
     numbered = keep(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
     sized = numbered.select(F.col(row).alias("_row"), "source",
-                            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("_key"))
     pieces = mix_pieces(sized, source_targets(sized, "source", "size"))
     times = (pieces.groupBy("_row", "pass").agg(F.sum("words").alias("words"))
              .join(sized.select("_row", "size"), "_row").where("2 * words >= size")
