@@ -11,10 +11,6 @@ from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.ranking import global_rank
 from reelrank.operators.subset import ACTIVE_SUBSET_CTE
 
-# Upper bound on the genre vocabulary that is gathered to the driver to name
-# the columns of the wide genre matrix.
-MAX_VOCABULARY = 10000
-
 
 def attach_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings with catalogue titles; ratings of uncatalogued movies drop out."""
@@ -58,12 +54,10 @@ def genre_vocabulary(movies: DataFrame) -> DataFrame:
 
 
 def vocabulary_list(movies: DataFrame) -> list[str]:
-    """The genre vocabulary in order, checked against :data:`MAX_VOCABULARY`."""
+    """The genre vocabulary in order; each name becomes a column or a literal."""
     names = (split_genres(movies).select("genre")
              .where((F.col("genre") != "") & (F.col("genre") != NO_GENRES))
-             .distinct().limit(MAX_VOCABULARY + 1).collect())
-    if len(names) > MAX_VOCABULARY:
-        raise ValueError(f"genre vocabulary exceeds {MAX_VOCABULARY} names")
+             .distinct().collect())
     return sorted((r["genre"] for r in names), key=lambda g: g.encode("utf-8"))
 
 

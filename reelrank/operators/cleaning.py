@@ -50,12 +50,12 @@ def interaction_table(ratings: DataFrame) -> DataFrame:
     do not matter.  The aggregation is keyed by the pair, so no single user or
     movie can concentrate the shuffle.
     """
-    latest = (valid_ratings(ratings)
-              .groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("timestamp", "rating")).alias("_latest")))
-    return latest.select("user_id", "movie_id",
-                         F.col("_latest.rating").alias("rating"),
-                         F.col("_latest.timestamp").alias("timestamp"))
+    # Both steps aggregate numbers in hash tables over one exchange by pair.
+    return (valid_ratings(ratings).select("user_id", "movie_id", "rating", "timestamp")
+            .repartition("user_id", "movie_id")
+            .groupBy("user_id", "movie_id", "timestamp").agg(F.max("rating").alias("rating"))
+            .groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", "timestamp").alias("rating"), F.max("timestamp").alias("timestamp")))
 
 
 def invalid_reason() -> Column:

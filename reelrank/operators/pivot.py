@@ -2,8 +2,8 @@
 
 The dense rating matrix and its observed mask, restricted to named users:
 one row per movie any of them rated, a rating column per user (0 when
-unrated) and a 0/1 mask column per user.  The user list becomes columns,
-so its length is checked; the full matrix is never built.
+unrated) and a 0/1 mask column per user.  The caller names the users, each of
+which becomes two columns; the full matrix is never built.
 """
 
 from __future__ import annotations
@@ -11,15 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most users a wide view may name (one rating and one mask column each).
-MAX_PIVOT_USERS = 1000
-
 
 def rating_pivot(ratings: DataFrame, users: list[int]) -> DataFrame:
     """Wide (movie_id, r_<user>..., m_<user>...) table for ``users``."""
     users = sorted(set(int(u) for u in users))
-    if len(users) > MAX_PIVOT_USERS:
-        raise ValueError(f"{len(users)} users exceed the wide-view limit of {MAX_PIVOT_USERS}")
     mine = ratings.where(F.col("user_id").isin(users)).select("user_id", "movie_id", "rating")
     wide = mine.groupBy("movie_id").pivot("user_id", users).agg(F.first("rating"))
     return wide.select(

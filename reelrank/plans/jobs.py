@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -15,7 +16,8 @@ from reelrank.operators.identity import pseudonymize_users
 from reelrank.operators.posters import poster_match
 from reelrank.session import checkpoint_root
 from reelrank.sources import files, tables
-from reelrank.sources.model_store import FactorModel, model_from_tables, save_model
+from reelrank.sources.model_store import FactorModel, load_model, model_from_tables, save_model
+from reelrank.sources.versioned import complete_folders, write_once
 
 
 @dataclass
@@ -127,16 +129,19 @@ def train_recommender_model(spark: SparkSession, root: str, out_dir: str,
                             params: TrainParams = TrainParams(),
                             subset_params: SubsetParams = SubsetParams()) -> DataFrame:
     """Train on the active subset and save item means, factors and the cost
-    history; returns (side, id, factors, item_mean)."""
+    history; returns (side, id, factors, item_mean).
+
+    A job that stopped goes on in the same ``out_dir`` from its last saved step.
+    """
     s = active_subset(spark, root, subset_params)
-    s.write.mode("errorifexists").parquet(_out(out_dir, "subset"))
-    s = spark.read.parquet(_out(out_dir, "subset"))
+    s = write_once(s, _out(out_dir, "subset"))
     result = train_model(spark, s, _out(out_dir, "state"), params)
-    save_model(result.model, _out(out_dir, "model"))
-    factorization.loss_history(spark, result.history).write.mode("errorifexists").parquet(
-        _out(out_dir, "loss_history"))
-    from reelrank.sources.model_store import load_model
-    saved = load_model(spark, _out(out_dir, "model"))
+    write_once(factorization.loss_history(spark, result.history), _out(out_dir, "loss_history"))
+    # The user factors are written last, so a model with finished ones is whole.
+    if not complete_folders(spark, _out(out_dir, "model/attempt=*/user_factors")):
+        save_model(result.model, _out(out_dir, f"model/attempt={uuid.uuid4().hex[:12]}"))
+    whole = complete_folders(spark, _out(out_dir, "model/attempt=*/user_factors"))[0]
+    saved = load_model(spark, whole.rsplit("/", 1)[0])
     movies = saved.movies.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"),
                                  "factors", "item_mean")
     users = saved.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"),
@@ -151,8 +156,7 @@ def holdout_evaluate(spark: SparkSession, root: str, out_dir: str,
     and scoring the test part against the item-average baseline."""
     s = active_subset(spark, root, subset_params)
     split = ranking.train_test_split(s, train_fraction, split_seed)
-    split.write.mode("errorifexists").parquet(_out(out_dir, "split"))
-    split = spark.read.parquet(_out(out_dir, "split"))
+    split = write_once(split, _out(out_dir, "split"))
     train_rows = split.where("is_train").drop("is_train")
     test_rows = split.where(~F.col("is_train")).drop("is_train")
     result = train_model(spark, train_rows, _out(out_dir, "state"), params)
@@ -164,8 +168,7 @@ def holdout_evaluate(spark: SparkSession, root: str, out_dir: str,
     n_train = train_rows.count()
     out = cmp.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "rmse_model",
                      "rmse_baseline", "improvement_pct", "model_better")
-    out.write.mode("errorifexists").parquet(_out(out_dir, "evaluation"))
-    return spark.read.parquet(_out(out_dir, "evaluation"))
+    return write_once(out, _out(out_dir, "evaluation"))
 
 
 def saved_model(spark: SparkSession, root: str) -> FactorModel:
@@ -257,8 +260,7 @@ def baseline_report(spark: SparkSession, root: str, out_dir: str, seed: int = 42
     active subset, with the baseline's RMSE written beside them."""
     s = active_subset(spark, root)
     split = ranking.train_test_split(s, 0.8, seed)
-    split.write.mode("errorifexists").parquet(_out(out_dir, "split"))
-    split = spark.read.parquet(_out(out_dir, "split"))
+    split = write_once(split, _out(out_dir, "split"))
     preds = baseline_predict(split.where("is_train"), split.where(~F.col("is_train")))
     preds.write.mode("errorifexists").parquet(_out(out_dir, "baseline"))
     preds = spark.read.parquet(_out(out_dir, "baseline"))

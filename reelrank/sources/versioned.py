@@ -7,22 +7,40 @@ files and a reader never sees a half-written version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _versions(spark: SparkSession, table_dir: str, schema: str) -> list[int]:
-    try:
-        rows = (spark.read.schema(schema + ", version int").option("basePath", table_dir)
-                .parquet(table_dir).select("version").distinct().collect())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(int(r["version"]) for r in rows)
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished.
+
+    Spark marks a finished write with a ``_SUCCESS`` file; a save that was
+    interrupted has none and is never read.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under ``path`` unless an earlier run has finished doing so; read it back.
+
+    Each try has a folder of its own, so a job that stopped can start again in
+    its folder and goes on from the same rows.
+    """
+    spark, attempts = df.sparkSession, f"{path.rstrip('/')}/attempt=*"
+    if not complete_folders(spark, attempts):
+        df.write.parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}")
+    return spark.read.schema(df.schema).parquet(complete_folders(spark, attempts)[0])
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(f.rsplit("version=", 1)[1]) for f in complete_folders(spark, f"{table_dir.rstrip('/')}/version=*"))
 
 
 def latest_version(spark: SparkSession, table_dir: str, schema: str) -> int | None:
-    versions = _versions(spark, table_dir, schema)
+    versions = _versions(spark, table_dir)
     return versions[-1] if versions else None
 
 

@@ -20,11 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelrank.operators import cleaning, recommend, subset
+from reelrank.sources.versioned import complete_folders
 from reelrank.streaming.ingest import ratings_stream
 
 CHANGE_SCHEMA = "user_id long, movie_id long, old_rating double, new_rating double, new_pair int"
@@ -84,17 +85,14 @@ def run_stats_stream(spark: SparkSession, source: str, root: str,
 
 def _deltas(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     path = _folder(root, name)
-    try:
-        log = (spark.read.schema(schema + ", batch long, attempt string")
-               .option("basePath", path).parquet(path))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema + ", batch long, attempt string")
-        raise
-    # One copy per batch id: the smallest attempt (a replay writes the same rows).
-    first = Window.partitionBy("batch")
-    return (log.withColumn("_first", F.min("attempt").over(first))
-            .where(F.col("attempt") == F.col("_first")).drop("_first"))
+    # One copy per batch: its first finished attempt (a replay writes the same rows).
+    first: dict[str, str] = {}
+    for folder in complete_folders(spark, f"{path.rstrip('/')}/batch=*/attempt=*"):
+        first.setdefault(folder.rsplit("/", 2)[1], folder)
+    if not first:
+        return spark.createDataFrame([], schema + ", batch long, attempt string")
+    return (spark.read.schema(schema + ", batch long, attempt string")
+            .option("basePath", path).parquet(*first.values()))
 
 
 def item_stats_view(spark: SparkSession, root: str) -> DataFrame:
