@@ -24,6 +24,13 @@ def user_activity(users: DataFrame, ratings: DataFrame) -> DataFrame:
             .select("user_id", F.coalesce("n_ratings", F.lit(0)).cast("bigint").alias("n_ratings")))
 
 
+def per_user_stats(ratings: DataFrame) -> DataFrame:
+    """Rating count, mean rating and latest rating time of every user."""
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+        F.max("timestamp").alias("last_timestamp"))
+
+
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Count of ratings per distinct value, ascending."""
     return (ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
@@ -96,6 +103,10 @@ u AS (SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL),
 c AS (SELECT user_id, count(*) AS n FROM d GROUP BY user_id)
 SELECT u.user_id, coalesce(c.n, 0)::BIGINT AS n_ratings FROM u LEFT JOIN c USING (user_id)"""
 
+PER_USER_STATS_SQL = _D + """
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating, max(timestamp) AS last_timestamp
+FROM d GROUP BY user_id"""
+
 RATING_HISTOGRAM_SQL = _D + """
 SELECT rating, count(*) AS n FROM d GROUP BY rating"""
 

@@ -197,6 +197,11 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
     return stats.user_activity(tables.rec_requests(spark, root), _d(spark, root))
 
 
+def per_user_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rating count, mean rating and latest rating time of every user."""
+    return stats.per_user_stats(_d(spark, root))
+
+
 def approx_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     """Exact row count with approximate distinct user and movie counts of the raw feed."""
     return stats.approx_dataset_profile(tables.ratings(spark, root))
