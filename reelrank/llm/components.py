@@ -24,10 +24,11 @@ def components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
         new = keep(small.union(lowest.select("a", F.col("low").alias("b"))).distinct(), "components")
-        # Stars are stable once no centre is itself linked to a smaller node.
-        linked = new.join(new.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        more_than_one = new.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        if linked.isEmpty() and more_than_one.isEmpty():
+        # Stars are stable once every node has one centre and no centre has one itself.
+        ends = new.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            new.select("b", F.lit(0), F.lit(1)))
+        counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if counts.where("up > 1 or (up = 1 and down = 1)").isEmpty():
             return (new.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .union(new.select("b", "b").distinct()))
         stars = new
