@@ -83,31 +83,31 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     valid rows, valid rows of movies missing from the catalogue and valid
     ratings off the half-star scale.  Exact repeats are first collapsed with
     a count (a map-side combine), then a second pair-keyed aggregation yields
-    the report, so no step gathers a user or movie into one task.
+    the report.  Only counts per movie meet the catalogue, so no step gathers
+    a user or movie into one task.
     """
     distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    catalogue = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
-    rows = distinct_rows.join(catalogue, "movie_id", "left")
+    orphans = (valid_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_orphan_rows"))
+               .join(movies.select("movie_id"), "movie_id", "left_anti").select("n_orphan_rows"))
     c = F.col("c")
     valid = is_valid()
 
     def rows_where(cond: Column) -> Column:
         return F.sum(F.when(cond, c).otherwise(F.lit(0)))
 
-    per_pair = rows.groupBy("user_id", "movie_id").agg(
+    per_pair = distinct_rows.groupBy("user_id", "movie_id").agg(
         F.sum(c).alias("n_rows"),
         F.sum(c - 1).alias("n_repeat_rows"),
         rows_where(F.col("user_id").isNull() | F.col("movie_id").isNull()).alias("n_null_key"),
         rows_where(F.col("rating").isNull()).alias("n_null_rating"),
         rows_where(F.col("rating").isNotNull() & ~finite(F.col("rating"))).alias("n_nonfinite_rating"),
-        rows_where(valid & F.col("_known").isNull()).alias("n_orphan_rows"),
         rows_where(valid & off_scale(F.col("rating"))).alias("n_off_scale"),
         F.count_if(valid).alias("_valid_versions"),
     )
     total = [F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
              for name in ("n_rows", "n_null_key", "n_null_rating", "n_nonfinite_rating",
                           "n_repeat_rows")]
-    return per_pair.agg(
+    return per_pair.unionByName(orphans, allowMissingColumns=True).agg(
         *total,
         F.count_if(F.col("_valid_versions") >= 2).alias("n_rerated_pairs"),
         F.coalesce(F.sum("n_orphan_rows"), F.lit(0)).cast("bigint").alias("n_orphan_rows"),

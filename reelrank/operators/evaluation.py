@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
-from reelrank.operators.stats import item_stats
+from reelrank.operators.stats import item_stats, with_movie_columns
 from reelrank.sources.model_store import FactorModel
 
 NUM_FACTORS = 15
 
 
-def score_pairs(ratings: DataFrame, model: FactorModel, k: int = NUM_FACTORS) -> DataFrame:
+def score_pairs(ratings: DataFrame, model: FactorModel, k: int = NUM_FACTORS,
+                also: tuple[str, ...] = ()) -> DataFrame:
     """Model prediction x_m . t_u + item_mean for every observed pair; a
-    missing factor row or mean counts as zero and no row is dropped."""
+    missing factor row or mean counts as zero and no row is dropped.  ``also``
+    names further columns of the model's movies to return."""
     u = model.users.select("user_id", F.col("factors").alias("t"))
-    m = model.movies.select("movie_id", F.col("factors").alias("x"), "item_mean")
-    joined = ratings.select("user_id", "movie_id", "rating").join(u, "user_id", "left").join(
-        m, "movie_id", "left")
-    return joined.select("user_id", "movie_id", "rating",
+    m = model.movies.withColumnRenamed("factors", "x")
+    joined = with_movie_columns(ratings.select("user_id", "movie_id", "rating").join(u, "user_id", "left"), m)
+    return joined.select("user_id", "movie_id", "rating", *also,
                          (dot(F.col("x"), F.col("t"), k) + F.coalesce("item_mean", F.lit(0.0)))
                          .alias("predicted_rating"))
 
@@ -42,7 +43,7 @@ def baseline_predict(train: DataFrame, test: DataFrame) -> DataFrame:
     means = item_stats(train).select("movie_id", F.col("mean_rating").alias("_m"))
     overall = train.agg(F.avg("rating")).first()[0]
     return (test.select("user_id", "movie_id", "rating")
-            .join(means, "movie_id", "left")
+            .transform(with_movie_columns, means)
             .select("user_id", "movie_id", "rating",
                     F.coalesce(F.col("_m"), F.lit(overall).cast("double")).alias("baseline_prediction")))
 
@@ -65,8 +66,9 @@ def compare_models(predictions: DataFrame, pred_col: str = "predicted_rating",
 def compare_with_item_means(ratings: DataFrame, model: FactorModel, k: int = NUM_FACTORS) -> DataFrame:
     """Saved model against each movie's mean over the same ratings."""
     means = item_stats(ratings).select("movie_id", F.col("mean_rating").alias("baseline_prediction"))
-    preds = score_pairs(ratings, model, k).join(means, "movie_id", "left")
-    return compare_models(preds)
+    # One table of everything known per movie, so that the ratings are joined once.
+    known = FactorModel(movies=means.join(model.movies, "movie_id", "left"), users=model.users)
+    return compare_models(score_pairs(ratings, known, k, also=("baseline_prediction",)))
 
 
 # Equivalent SQL (DuckDB).

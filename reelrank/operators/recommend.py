@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_selection
+from reelrank.functions.vectors import dot
 from reelrank.operators.catalog import GENRE_SETS_CTE, genre_match, request_genre_sets
 from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
-from reelrank.operators.scoring import score_users
+from reelrank.operators.scoring import all_pairs, best_movies
 from reelrank.operators.stats import item_stats, user_activity
 from reelrank.operators.subset import MIN_RATINGS_THRESHOLD, sparse_users
 from reelrank.session import checkpoint_root
@@ -151,13 +152,18 @@ def eligible_candidates(requests: DataFrame, ratings: DataFrame,
                         min_ratings: int = CANDIDATE_MIN_RATINGS) -> DataFrame:
     """(user, movie) for every requesting user and supported movie they did
     not rate."""
-    items = supported_movies(ratings, min_ratings).select(
-        "movie_id", F.lit(None).cast("double").alias("item_mean"),
-        F.lit(None).cast("array<double>").alias("factors"))
-    users = requesting_users(requests, ratings)
-    no_factors = users.select("user_id", F.lit(None).cast("array<double>").alias("factors"))
-    scored = score_users(users, no_factors, items, ratings, k=1, n=None, with_scores=False)
-    return scored.select("user_id", "movie_id")
+    pairs = all_pairs(requesting_users(requests, ratings), supported_movies(ratings, min_ratings))
+    return pairs.join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+
+
+def score_all(requests: DataFrame, ratings: DataFrame, model: FactorModel, k: int = NUM_FACTORS) -> DataFrame:
+    """Model score of every rated movie for every requesting user, rated by them or not."""
+    users = requesting_users(requests, ratings).join(
+        model.users.select("user_id", F.col("factors").alias("t")), "user_id", "left")
+    movies = ratings.select("movie_id").distinct().join(
+        model.movies.select("movie_id", "item_mean", F.col("factors").alias("x")), "movie_id", "left")
+    score = dot(F.col("x"), F.col("t"), k) + F.coalesce("item_mean", F.lit(0.0))
+    return all_pairs(users, movies).select("user_id", "movie_id", score.alias("predicted_rating"))
 
 
 def personalized_lists(users: DataFrame, ratings: DataFrame, model: FactorModel, n: int,
@@ -165,7 +171,7 @@ def personalized_lists(users: DataFrame, ratings: DataFrame, model: FactorModel,
                        stats: DataFrame | None = None) -> DataFrame:
     """(user_id, rank, movie_id, predicted_rating): top n unrated, supported
     movies by the model score x_m . t_u + item_mean (unclipped)."""
-    return score_users(users, model.users, candidate_items(ratings, model, min_ratings, stats),
+    return best_movies(users, model.users, candidate_items(ratings, model, min_ratings, stats),
                        ratings, k=k, n=n)
 
 
@@ -229,14 +235,15 @@ def list_depth(requests: DataFrame, default_n: int = DEFAULT_N) -> int:
 
 
 def answer_requests(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
-                    model: FactorModel, depth: int, k: int = NUM_FACTORS) -> DataFrame:
+                    model: FactorModel, depth: int, k: int = NUM_FACTORS,
+                    stats: DataFrame | None = None) -> DataFrame:
     """Lists for routed requests: (request_id, user_id, method, genres_used,
     rank, movie_id, title, predicted_rating).  Each user, genre selection
     and the popularity list is ranked once at ``depth`` and cut per request.
     The per-movie statistics feed all three routes, so they are computed
-    once and checkpointed (one row per movie)."""
+    once and checkpointed (one row per movie), unless the caller has them."""
     checkpoint_root(ratings.sparkSession)
-    stats = item_stats(ratings).checkpoint(eager=True)
+    stats = stats if stats is not None else item_stats(ratings).checkpoint(eager=True)
     # Every route reads the routed requests; write them once.
     routed = routed.checkpoint(eager=True)
     pers_req = routed.where(F.col("method") == PERSONALIZED)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.subset import ACTIVE_SUBSET_CTE
 
+# Tasks that share the ratings of one movie in a join.
+MOVIE_PARTS = 16
+
 
 def item_stats(ratings: DataFrame) -> DataFrame:
     """Mean rating and rating count per movie (partial then final aggregation)."""
@@ -16,6 +19,17 @@ def item_stats(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_ratings"))
 
 
+def with_movie_columns(ratings: DataFrame, per_movie: DataFrame) -> DataFrame:
+    """``ratings`` with the columns of ``per_movie`` (one row per movie), null for movies without a row.
+
+    The ratings of a movie are dealt over ``MOVIE_PARTS`` tasks, so a movie
+    that holds a large share of all ratings does not slow the join.
+    """
+    part = F.pmod(F.xxhash64("user_id"), F.lit(MOVIE_PARTS)).cast("int")
+    copies = per_movie.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(MOVIE_PARTS - 1))))
+    return ratings.withColumn("_part", part).join(copies, ["movie_id", "_part"], "left").drop("_part")
+
+
 def user_activity(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Rating count of each user in ``users`` (distinct, non-null), 0 if none."""
     wanted = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()

@@ -277,7 +277,7 @@ def merge_new_ratings(spark: SparkSession, table_dir: str, batch: DataFrame) ->
     from reelrank.sources import versioned
     schema = schemas.RATINGS.simpleString()[len("struct<"):-1].replace(":", " ")
     existing = versioned.read_latest(spark, table_dir, schema)
-    version = versioned.write_next(merge_ratings(existing, batch), table_dir, schema)
+    version = versioned.write_next(merge_ratings(existing, batch), table_dir)
     return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={version}")
 
 

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import (catalog, cleaning, evaluation, factorization, identity, ranking,
                                 recommend, stats, subset)
 from reelrank.operators.posters import poster_match as match_posters
-from reelrank.operators.scoring import score_users
 from reelrank.plans import jobs
 from reelrank.session import new_work_dir
 from reelrank.sources import files, tables
 from reelrank.streaming import ingest, serve
-from reelrank.streaming import stats as stream_stats
 
 # Steps of the resumed training run.
 RESUME_STEPS = 20
@@ -368,14 +366,7 @@ def mf_loss_history(spark: SparkSession, root: str) -> DataFrame:
 
 def score_all(spark: SparkSession, root: str) -> DataFrame:
     """Saved-model score of every movie for every requesting user."""
-    d = _shared_d(spark, root)
-    model = jobs.saved_model(spark, root)
-    users = recommend.requesting_users(tables.rec_requests(spark, root), d)
-    items = d.select("movie_id").distinct().join(
-        model.movies.select("movie_id", "item_mean", "factors"), "movie_id", "left")
-    scored = score_users(users, model.users, items, d, k=factorization.NUM_FACTORS, n=None,
-                         exclude_rated=False)
-    return scored.select("user_id", "movie_id", "predicted_rating")
+    return recommend.score_all(tables.rec_requests(spark, root), _shared_d(spark, root), jobs.saved_model(spark, root))
 
 
 def score_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -406,26 +397,20 @@ def ingest_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_table(spark, _ingested(spark, root, "ingest_ratings_stream"))
 
 
-def _stats_stream(spark: SparkSession, root: str, name: str) -> str:
-    out = new_work_dir(spark, name)
-    stream_stats.run_stats_stream(spark, tables.stream_source(root, "movie_ratings"), out)
-    return out
-
-
 def stream_item_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the feed through the per-pair state and return the current movie statistics."""
-    return stream_stats.item_stats_view(spark, _stats_stream(spark, root, "stream_item_stats"))
+    """Stream the feed into the pair-keyed table and return the current movie statistics."""
+    return ingest.item_stats_view(spark, _ingested(spark, root, "stream_item_stats"))
 
 
 def stream_popularity_recommend(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed and return the current popularity list."""
-    out = _stats_stream(spark, root, "stream_popularity_recommend")
-    return stream_stats.popularity_view(spark, out, tables.movies(spark, root))
+    paths = _ingested(spark, root, "stream_popularity_recommend")
+    return ingest.popularity_view(spark, paths, tables.movies(spark, root))
 
 
 def stream_sparse_users(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed and return the users who still have fewer than five ratings."""
-    return stream_stats.sparse_users_view(spark, _stats_stream(spark, root, "stream_sparse_users"))
+    return ingest.sparse_users_view(spark, _ingested(spark, root, "stream_sparse_users"))
 
 
 def stream_serve_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching ``pattern``, in any file system that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -18,9 +26,7 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     Spark marks a finished write with a ``_SUCCESS`` file; a save that was
     interrupted has none and is never read.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
+    return [f.rsplit("/", 1)[0] for f in folders(spark, f"{pattern.rstrip('/')}/_SUCCESS")]
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
@@ -35,25 +41,21 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(complete_folders(spark, attempts)[0])
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return sorted(int(f.rsplit("version=", 1)[1]) for f in complete_folders(spark, f"{table_dir.rstrip('/')}/version=*"))
-
-
-def latest_version(spark: SparkSession, table_dir: str, schema: str) -> int | None:
-    versions = _versions(spark, table_dir)
-    return versions[-1] if versions else None
+def _numbers(folders: list[str]) -> list[int]:
+    return [int(f.rsplit("version=", 1)[1]) for f in folders]
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    version = latest_version(spark, table_dir, schema)
-    if version is None:
+def read_latest(spark: SparkSession, table_dir: str, schema: str | StructType) -> DataFrame:
+    """The newest finished version, or an empty table if there is none."""
+    versions = _numbers(complete_folders(spark, f"{table_dir.rstrip('/')}/version=*"))
+    if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={version}")
+    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={max(versions)}")
 
 
-def write_next(df: DataFrame, table_dir: str, schema: str) -> int:
-    """Write ``df`` as the next version; returns its number."""
-    current = latest_version(df.sparkSession, table_dir, schema)
-    version = 0 if current is None else current + 1
-    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/version={version}")
+def write_next(df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as the next version, past any that was interrupted; returns its number."""
+    table = table_dir.rstrip("/")
+    version = 1 + max(_numbers(folders(df.sparkSession, f"{table}/version=*")), default=-1)
+    df.write.parquet(f"{table}/version={version}")
     return version

@@ -1,14 +1,12 @@
 """Streaming ingest of the ratings feed into a pair-keyed table.
 
-Two file-sink queries read the feed with an explicit schema: usable rows are
-appended to the table's log and unusable rows to a quarantine.  The file
-sink commits each micro-batch exactly once through its metadata log and the
-checkpoint records the source progress, so a stop and restart at any point
-neither loses nor repeats a row.  The pair-keyed table is the log merged on
-read: per (user_id, movie_id) the row with the greatest timestamp, then the
-greatest rating, so arrival order, late rows and repeats do not matter.
-Derived views (movie statistics, the popularity list, sparse users) are
-computed from that table after each trigger.
+Each micro-batch of usable rows is merged into the table as its next version:
+per (user_id, movie_id) the row with the greatest timestamp stays, then the
+greatest rating.  Merging the same rows again changes nothing, so arrival
+order, late rows, repeats and replayed batches do not matter, and the source
+progress in the checkpoint lets a stopped run go on.  Unusable rows are
+appended to a quarantine.  Movie statistics, the popularity list and sparse
+users are views of the table.
 """
 
 from __future__ import annotations
@@ -21,11 +19,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelrank import schemas
 from reelrank.operators import cleaning, recommend, stats, subset
+from reelrank.operators.upsert import merge_ratings
+from reelrank.sources import versioned
 
 
 @dataclass
 class IngestPaths:
-    """Folders of one ingest: table log, quarantine and the two checkpoints."""
+    """Folders of one ingest: table versions, quarantine and the two checkpoints."""
 
     root: str
 
@@ -53,12 +53,15 @@ def run_ingest(spark: SparkSession, source: str, paths: IngestPaths,
                max_files_per_trigger: int | None = None) -> None:
     """Process every file available in ``source`` and stop (restartable)."""
     feed = ratings_stream(spark, source, max_files_per_trigger)
-    valid = feed.where(cleaning.is_valid()).select(*cleaning.RATING_COLUMNS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        versioned.write_next(merge_ratings(read_table(spark, paths), batch), paths.table)
+
     bad = feed.select(*cleaning.RATING_COLUMNS, cleaning.invalid_reason().alias("reason")).where(
         F.col("reason").isNotNull())
     queries = [
-        valid.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint("table"))
-        .trigger(availableNow=True).start(paths.table),
+        feed.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint("table"))
+        .trigger(availableNow=True).start(),
         bad.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint("quarantine"))
         .trigger(availableNow=True).start(paths.quarantine),
     ]
@@ -68,8 +71,7 @@ def run_ingest(spark: SparkSession, source: str, paths: IngestPaths,
 
 def read_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The pair-keyed table: the latest valid rating of every pair."""
-    log = spark.read.schema(schemas.RATINGS).parquet(paths.table)
-    return cleaning.interaction_table(log)
+    return versioned.read_latest(spark, paths.table, schemas.RATINGS)
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
@@ -77,13 +79,6 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.schema(schema).parquet(paths.quarantine)
 
 
-def ingest_ratings(spark: SparkSession, source: str, paths: IngestPaths,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest to the end of the available feed and return the table."""
-    run_ingest(spark, source, paths, max_files_per_trigger)
-    return read_table(spark, paths)
-
-
 def item_stats_view(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Per-movie mean and count over the current table (re-rates replace)."""
     return stats.item_stats(read_table(spark, paths))
