@@ -117,7 +117,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """
     rows = keep(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "passages")
     found = _sentence_rows(rows)
-    shared = found.groupBy("sentence").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high")
+    # Written first, so that adaptive execution can split the join where a sentence stands in very many documents.
+    shared = keep(found.groupBy("sentence").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+                  .where("low != high"), "passages")
     sources = found.join(shared, "sentence").groupBy("row").agg(
         F.collect_list(F.struct("number", "low", "high")).alias("shared"))
     paragraphs = keep(_paragraphs(rows.join(sources, "row"), least_words)
