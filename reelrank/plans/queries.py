@@ -6,12 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import (catalog, cleaning, evaluation, factorization, identity, ranking,
+from reelrank.operators import (catalog, cleaning, evaluation, factorization, identity, pivot, ranking,
                                 recommend, stats, subset)
 from reelrank.operators.posters import poster_match as match_posters
 from reelrank.plans import jobs
 from reelrank.session import new_work_dir
 from reelrank.sources import files, tables
+from reelrank.sources.versioned import write_once
 from reelrank.streaming import ingest, serve
 
 # Steps of the resumed training run.
@@ -163,6 +164,14 @@ def active_subset(spark: SparkSession, root: str) -> DataFrame:
     return jobs.active_subset(spark, root)
 
 
+def rating_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled rating row and 0/1 mask of every movie of the active subset; the user ids behind
+    the array positions are written beside it."""
+    s = jobs.active_subset(spark, root)
+    positions = write_once(pivot.user_positions(s), f"{new_work_dir(spark, 'rating_pivot')}/user_positions")
+    return pivot.rating_pivot(s, positions)
+
+
 def sparse_users(spark: SparkSession, root: str) -> DataFrame:
     """Users with one to four clean ratings."""
     return subset.sparse_users(_d(spark, root))

@@ -37,10 +37,10 @@ def test_sparse_users_excludes_five(spark):
 
 
 def test_rating_pivot_fills_zeros_and_masks(spark):
-    from reelrank.operators.pivot import rating_pivot
-    d = spark.createDataFrame([(1, 10, 4.0, 0), (2, 10, 3.0, 0), (2, 20, 5.0, 0), (3, 30, 1.0, 0)],
-                              RATINGS)
-    rows = {r.movie_id: r for r in rating_pivot(d, [2, 1]).collect()}
-    assert set(rows) == {10, 20}
-    assert (rows[10].r_1, rows[10].r_2, rows[10].m_1, rows[10].m_2) == (4.0, 3.0, 1, 1)
-    assert (rows[20].r_1, rows[20].m_1, rows[20].r_2) == (0.0, 0, 5.0)
+    from reelrank.operators.pivot import rating_pivot, user_positions
+    d = spark.createDataFrame([(5, 1, 3.0), (2, 1, 0.5), (9, 2, 4.0), (7, 3, 1.0)],
+                              "user_id long, movie_id long, rating double")
+    named = user_positions(spark.createDataFrame([(9,), (2,), (5,), (5,), (None,)], "user_id long"))
+    assert sorted(map(tuple, named.collect())) == [(2, 0), (5, 1), (9, 2)]
+    assert sorted(map(tuple, rating_pivot(d, named).collect())) == [
+        (1, [0.5, 3.0, 0.0], [1, 1, 0]), (2, [0.0, 0.0, 4.0], [0, 0, 1])]
