@@ -11,6 +11,9 @@ from reelrank.operators.cleaning import CLEAN_RATINGS_CTE
 from reelrank.operators.ranking import global_rank
 from reelrank.operators.subset import ACTIVE_SUBSET_CTE
 
+# Tasks that share the movies of one genre in a join.
+GENRE_PARTS = 16
+
 
 def attach_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings with catalogue titles; ratings of uncatalogued movies drop out."""
@@ -97,14 +100,17 @@ def genre_match(genre_sets: DataFrame, movies: DataFrame) -> DataFrame:
     """(genre_set, movie_id) for catalogue movies with any selected genre.
 
     An equi-join on the genre name between the exploded selections and the
-    exploded catalogue; exact and case-sensitive.
+    exploded catalogue; exact and case-sensitive.  Genres are few, so the
+    movies of each are dealt over ``GENRE_PARTS`` tasks.
     """
-    members = genre_sets.select("genre_set", F.explode("genre_set").alias("genre"))
+    members = (genre_sets.select("genre_set", F.explode("genre_set").alias("genre"))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GENRE_PARTS - 1)))))
     movie_genres = (movies.where(F.col("genres").isNotNull())
                     .select("movie_id", F.explode(genre_parts(F.col("genres"))).alias("genre"))
                     .where((F.col("genre") != "") & (F.col("genre") != NO_GENRES))
-                    .distinct())
-    return members.join(movie_genres, "genre").select("genre_set", "movie_id").distinct()
+                    .distinct()
+                    .withColumn("part", F.pmod(F.xxhash64("movie_id"), F.lit(GENRE_PARTS)).cast("int")))
+    return members.join(movie_genres, ["genre", "part"]).select("genre_set", "movie_id").distinct()
 
 
 # Equivalent SQL (DuckDB).

@@ -35,7 +35,7 @@ class TrainParams:
     alpha: float = factorization.ALPHA
     steps: int = factorization.NUM_STEPS
     seed: int = factorization.SEED
-    save_every_step: bool = False
+    solver: str = "blocks"
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -122,7 +122,7 @@ def train_model(spark: SparkSession, ratings: DataFrame, state_dir: str,
                 params: TrainParams = TrainParams(), initial: DataFrame | None = None):
     return factorization.train(ratings, state_dir, initial=initial, k=params.k, lam=params.lam,
                                alpha=params.alpha, steps=params.steps, seed=params.seed,
-                               save_every_step=params.save_every_step)
+                               solver=params.solver)
 
 
 def train_recommender_model(spark: SparkSession, root: str, out_dir: str,

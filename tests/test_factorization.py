@@ -89,11 +89,11 @@ def test_gradients_match_finite_differences(spark):
 
 def test_training_lowers_cost_and_resumes_exactly(spark, scratch):
     ratings = _random_problem(spark)
-    straight = fz.train(ratings, scratch + "/a", k=3, lam=2.0, alpha=0.01, steps=6, save_every_step=True)
+    straight = fz.train(ratings, scratch + "/a", k=3, lam=2.0, alpha=0.01, steps=6)
     assert straight.history[-1] < straight.history[0]
     assert all(math.isfinite(c) for c in straight.history)
-    fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=2, save_every_step=True)
-    resumed = fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=6, save_every_step=True)
+    fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=2)
+    resumed = fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=6)
     assert resumed.history == pytest.approx(straight.history, rel=1e-12)
     a = {(r.side, r.id): r.factors for r in fz.factor_rows(straight).collect()}
     b = {(r.side, r.id): r.factors for r in fz.factor_rows(resumed).collect()}
@@ -105,8 +105,7 @@ def test_training_lowers_cost_and_resumes_exactly(spark, scratch):
 def test_table_solver_matches_block_solver(spark, scratch):
     ratings = _random_problem(spark)
     blocks = fz.train(ratings, scratch + "/blocks", k=2, lam=1.0, alpha=0.02, steps=3)
-    tables = fz.train(ratings, scratch + "/tables", k=2, lam=1.0, alpha=0.02, steps=3,
-                      max_driver_bytes=0)
+    tables = fz.train(ratings, scratch + "/tables", k=2, lam=1.0, alpha=0.02, steps=3, solver="tables")
     assert tables.history == pytest.approx(blocks.history, rel=1e-10)
     a = {(r.side, r.id): r.factors for r in fz.factor_rows(blocks).collect()}
     b = {(r.side, r.id): r.factors for r in fz.factor_rows(tables).collect()}
@@ -132,7 +131,7 @@ def test_initial_factors_are_seeded_normal_draws(spark):
     assert abs(values.mean()) < 0.01 and abs(values.std() - 0.1) < 0.005
 
 
-def test_background_snapshots_resume_exactly(spark, scratch):
+def test_a_longer_run_goes_on_exactly(spark, scratch):
     ratings = _random_problem(spark, seed=9)
     straight = fz.train(ratings, scratch + "/a", k=3, lam=2.0, alpha=0.01, steps=8)
     fz.train(ratings, scratch + "/b", k=3, lam=2.0, alpha=0.01, steps=5)
@@ -142,3 +141,32 @@ def test_background_snapshots_resume_exactly(spark, scratch):
     b = {(r.side, r.id): r.factors for r in fz.factor_rows(resumed).collect()}
     for key in a:
         assert a[key] == pytest.approx(b[key], rel=1e-10, abs=1e-12)
+
+
+@pytest.mark.parametrize("solver", ["blocks", "tables"])
+def test_a_run_that_dies_goes_on_from_its_last_step(spark, scratch, monkeypatch, solver):
+    ratings = _random_problem(spark, seed=4)
+    run = lambda folder: fz.train(ratings, scratch + folder, k=2, lam=1.0, alpha=0.02, steps=5, solver=solver)
+    straight = run("/whole")
+
+    def die(cost, step):
+        if step == 3:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(fz, "_check_finite", die)
+    with pytest.raises(RuntimeError):
+        run("/stopped")
+    monkeypatch.undo()
+    assert fz.latest_step(spark, scratch + "/stopped")[0] >= 3
+    assert run("/stopped").history == pytest.approx(straight.history, rel=1e-12)
+
+
+def test_block_solver_refuses_a_model_that_the_driver_cannot_hold(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fz, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="tables"):
+        fz.train(_random_problem(spark), scratch + "/large", k=2, steps=1)
+
+
+def test_training_without_ratings(spark, scratch):
+    result = fz.train(_random_problem(spark).limit(0), scratch + "/none", k=2, steps=2)
+    assert result.history == [0.0, 0.0] and fz.factor_rows(result).count() == 0

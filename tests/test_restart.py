@@ -15,7 +15,7 @@ def _ratings(spark):
 
 def test_an_interrupted_save_is_ignored(spark, scratch):
     state = scratch + "/state"
-    whole = factorization.train(_ratings(spark), state, steps=3, save_every_step=True)
+    whole = factorization.train(_ratings(spark), state, steps=3)
     want = sorted(map(str, factorization.factor_rows(whole).collect()))
     step, attempt = factorization.latest_step(spark, state)
     assert step == 3
