@@ -161,9 +161,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
     leaks = find_leaks(docs, benchmark).select("_key1", "_key2", "_key3").distinct()
-    match = [a.eqNullSafe(leaks[f"_key{i}"]) for i, a in enumerate(
-        [F.xxhash64(docs["text"]), F.hash(docs["text"]), F.length(docs["text"])], 1)]
-    return docs.join(leaks, match[0] & match[1] & match[2], "left_anti")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), *text_key())
+    match = [whole[key].eqNullSafe(leaks[key]) for key in ("_key1", "_key2", "_key3")]
+    return whole.join(leaks, match, "left_anti").select("document.*")
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.frames import free_name, keep
+from reelrank.llm.frames import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -155,15 +155,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Documents stay whole: one that is cut by the end of its source's target is
     in if half of its words are.
     """
-    row, copies = free_name(docs, "_row"), free_name(docs, "_copies")
-    numbered = keep(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
-    sized = numbered.select(F.col(row).alias("_row"), "source",
-                            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("_key"))
+    numbered = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                                F.monotonically_increasing_id().alias("_row")), "mixing")
+    text = F.col("document.text")
+    sized = numbered.select("_row", F.col("document.source").alias("source"),
+                            F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                            F.xxhash64("document.doc_id", text).alias("_key"))
     pieces = mix_pieces(sized, source_targets(sized, "source", "size"))
     times = (pieces.groupBy("_row", "pass").agg(F.sum("words").alias("words"))
              .join(sized.select("_row", "size"), "_row").where("2 * words >= size")
-             .groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias(copies)))
-    return (numbered.join(times.withColumnRenamed("_row", "_taken_row"), F.col(row) == F.col("_taken_row"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns],
-                    F.explode(F.array_repeat(F.lit(0), F.col(copies))).alias("_time"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+             .groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("copies")))
+    return (numbered.join(times, "_row")
+            .select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select("document.*"))

@@ -87,11 +87,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
     one gets an underscore.  Each shard is dealt to bins of about ``bin_rows``
     rows, so no task holds a whole shard.
     """
-    spark, names = docs.sparkSession, docs.columns
-    shard, slot, place = (free_name(docs, name) for name in ("shard", "slot", "_place"))
+    spark = docs.sparkSession
+    shard, slot = (free_name(docs, name) for name in ("shard", "slot"))
     # Partition and row number are written with the rows, so every later job sees the same ones.
-    placed = keep(docs.withColumn(place, F.monotonically_increasing_id()), "sharding")
-    counts = (placed.groupBy(F.shiftright(place, _ROW_BITS).alias("part"))
+    placed = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                              F.monotonically_increasing_id().alias("place")), "sharding")
+    counts = (placed.groupBy(F.shiftright("place", _ROW_BITS).alias("part"))
               .agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect())
     parts = np.array([r["part"] for r in counts], dtype=np.int64)
     bounds = np.concatenate([[0], np.cumsum([r["n"] for r in counts], dtype=np.int64)]).astype(np.int64)
@@ -118,7 +119,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, dealt = -1, ()
         for batch in batches:
-            at = batch.column(place).to_numpy()
+            at = batch.column("place").to_numpy()
             new = np.zeros((3, len(at)), dtype=np.int64)
             for part in np.unique(at >> _ROW_BITS):
                 if part != held:
@@ -129,11 +130,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
             columns = [*batch.columns, *(pa.array(column) for column in new)]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    inside = Window.partitionBy("_shard", "_bin").orderBy("_order", place)
+    inside = Window.partitionBy("_shard", "_bin").orderBy("_order", "place")
     ranked = placed.mapInArrow(deal, schema).withColumn("_rank", F.row_number().over(inside) - 1)
     # One row per bin, a few hundred thousand at most.
     return (ranked.join(F.broadcast(starts), ["_shard", "_bin"])
-            .select(*[F.col(f"`{c}`") for c in names], F.col("_shard").alias(shard),
+            .select("document.*", F.col("_shard").alias(shard),
                     (F.col("_start") + F.col("_rank")).alias(slot)))
 
 

@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.llm.components import components
-from reelrank.llm.frames import free_name, keep, map_text
-from reelrank.llm.words import Words, mix, normal_words, shingle_sets
+from reelrank.llm.frames import keep, map_text
+from reelrank.llm.words import mix, normal_words, shingle_sets
 
 THRESHOLD = 0.8
 BANDS, ROWS = 32, 5
@@ -218,8 +217,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each similarity class, with all its columns."""
-    row = free_name(docs, "row")
-    numbered = keep(docs.withColumn(row, F.monotonically_increasing_id()), "similarity")
-    found = similar_texts(numbered.select(F.col(row).alias("row"), "text"))
-    first = found.where("row = class").select(F.col("row").alias("_first"))
-    return numbered.join(first, F.col(row) == F.col("_first"), "left_semi").drop(row)
+    numbered = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                                F.monotonically_increasing_id().alias("row")), "similarity")
+    found = similar_texts(numbered.select("row", F.col("document.text").alias("text")))
+    return numbered.join(found.where("row = class").select("row"), "row", "left_semi").select("document.*")

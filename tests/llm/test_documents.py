@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm import (decontamination, language, licenses, mixing, passages, quality, repeats, sharding,
                           similarity, urls)
@@ -206,3 +207,14 @@ def test_address_rules(spark):
     assert len(rows) == len(cases) + 1 and all((r["rule"], r.verdict) == cases[r.url] for r in rows)
     parts = {r.url: (r.host_, r.path) for r in rows}
     assert parts["https://www.EXAMPLE.org/es/1?x"] == ("www.example.org", "/es/1") and parts[None] == ("", "")
+
+
+def test_columns_may_have_any_names(spark, docs):
+    names = ["row", "class", "_row", "_first", "_key1", "_shard", "_bin", "_order", "_rank", "_time", "place", "document",
+             "copies", "_taken_row", "a.b"]
+    wide = docs.drop("row").select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    bench = spark.createDataFrame([(0, "one two three four five six seven eight")], "item_id long, text string")
+    for kept in (quality.passing_documents(wide), similarity.distinct_documents(wide), mixing.mixed_documents(wide),
+                 decontamination.clean_documents(wide, bench), sharding.shard_documents(wide).drop("shard", "slot")):
+        assert kept.columns == wide.columns
+        assert {tuple(r)[-len(names):] for r in kept.collect()} == {tuple(range(len(names)))}
