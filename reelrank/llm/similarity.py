@@ -216,8 +216,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each similarity class, with all its columns."""
+    """One document of each similarity class, with all its columns.
+
+    The smallest ``doc_id`` stays (a null is smallest), then the smallest text
+    hash, so reruns keep the same documents on any partitioning.
+    """
     numbered = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
                                 F.monotonically_increasing_id().alias("row")), "similarity")
-    found = similar_texts(numbered.select("row", F.col("document.text").alias("text")))
-    return numbered.join(found.where("row = class").select("row"), "row", "left_semi").select("document.*")
+    text = F.col("document.text")
+    found = similar_texts(numbered.select("row", text.alias("text")))
+    order = numbered.select("row", F.struct("document.doc_id", F.xxhash64(text).alias("hash"), "row").alias("order"))
+    first = found.join(order, "row").groupBy("class").agg(F.min("order").alias("first")).select("first.row")
+    return numbered.join(first, "row", "left_semi").select("document.*")

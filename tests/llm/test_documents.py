@@ -84,6 +84,8 @@ def test_similar_documents_match_all_pairs(docs, empty, texts):
     assert classes[0] == classes[8] == 0 and classes[11] == classes[16] == 5 and classes[7] == 7
     kept = similarity.distinct_documents(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(classes.values()) - {None})
+    other = similarity.distinct_documents(docs.repartition(3, "text"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, other.collect()))
     assert similarity.similar_documents(empty).count() == 0
 
 
