@@ -30,12 +30,6 @@ def write_file(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling run has written itself."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write has finished.
 
