@@ -92,7 +92,7 @@ def _anchored(keyed: DataFrame) -> DataFrame:
 
     Stretches equal to an earlier one of their own text are marked ``again``.
     """
-    schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("content", T.IntegerType()),
+    schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("content", T.LongType()),
                            T.StructField("rank", T.LongType()), T.StructField("at", T.LongType()),
                            T.StructField("n", T.IntegerType()), T.StructField("again", T.BooleanType())])
 
@@ -110,8 +110,8 @@ def _anchored(keyed: DataFrame) -> DataFrame:
         rank, salt = (block.column(i).to_numpy()[text] for i in (0, 1))
         at = (salt << _START_BITS) + start
         anchor = np.where(again, mix(mix(rank.view(np.uint64)) + at.view(np.uint64)), anchor)
-        return {"anchor": anchor.view(np.int64), "content": (content >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                "rank": rank, "at": at, "n": n, "again": again}
+        return {"anchor": anchor.view(np.int64), "content": content.view(np.int64), "rank": rank, "at": at, "n": n,
+                "again": again}
 
     return map_text(keyed.select("rank", "salt", "text"), schema, work)
 

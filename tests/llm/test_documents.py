@@ -115,6 +115,15 @@ def test_removed_strings_match_a_window_by_window_scan(docs, empty, hot):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_strings_that_agree_in_half_of_a_hash_stay(spark):
+    # Made-up strings of 100 bytes around one phrase, found by search: their content hashes share the upper 32 bits.
+    phrase = "apgxcaytkkvkfknflowvgcunsgjjibnx"
+    rows = [(0, "qbszmfxxjnsqyrkjafodnalptejirzrduy" + phrase + "nhibbqnffqjmsrngagjuddtthmkpgcgckc"),
+            (1, "zrvrgzqrcfngxxpbytglsuezqdmbmloahs" + phrase + "iavrpzzwaxnspdaqxqlyzjphoxpkyaevdr")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept.decode() for r in found} == dict(rows)
+
+
 def test_shared_passages_are_found_after_their_first_document(docs, empty):
     found = passages.repeated_passages(docs).collect()
     assert {18, 19, 20} <= {r.doc_id for r in found} and 17 not in {r.doc_id for r in found}
