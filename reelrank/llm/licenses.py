@@ -95,6 +95,54 @@ def _regions(held: np.ndarray, need: int, width: int) -> list[tuple[int, int]]:
     return found
 
 
+def _starts(text: list, template: list, need: int) -> list[int]:
+    """Words of the template where the next ``2 * len(template)`` words hold ``need`` of its words, repeats counted."""
+    width, wanted, held = 2 * len(template), Counter(template), Counter()
+    common, found = 0, []
+    for i in range(len(text) - 1, -1, -1):
+        held[text[i]] += 1
+        common += held[text[i]] <= wanted[text[i]]
+        if i + width < len(text):
+            gone = text[i + width]
+            common -= held[gone] <= wanted[gone]
+            held[gone] -= 1
+        if common >= need and text[i] in wanted:
+            found.append(i)
+    return found[::-1]
+
+
+def _tight(notice: tuple[int, int, int]) -> int:
+    """Aligned words less the others between them."""
+    first, last, aligned = notice
+    return 2 * aligned - (last - first + 1)
+
+
+def _notices(text: list, template: list, need: int) -> list[tuple[int, int, int]]:
+    """First word, last word and aligned words of each notice, in order; notices do not overlap.
+
+    Several notices in a row leave no word that occurs once, so the text is
+    aligned in overlapping windows.  The shorter ones hold a single notice
+    even where the next one follows at once.
+    """
+    size = len(template)
+    found: list[tuple[int, int, int]] = []
+    best = None
+    for start in _starts(text, template, need):
+        if best and start > best[0] + size // 2:
+            found.append(best)
+            best = None
+        if found and start <= found[-1][1] or best and best[2] == best[1] - best[0] + 1 == size:
+            continue
+        for width in (2 * size, size + size // 2, size):
+            pairs = align(text[start:start + width], template)
+            if len(pairs) >= need:
+                one = (start + pairs[0][0], start + pairs[-1][0], len(pairs))
+                # An earlier notice goes first; of overlapping ones, that with fewer words between its pairs.
+                if not best or one[1] < best[0] or one[0] <= best[1] and _tight(one) > _tight(best):
+                    best = one
+    return found + [best] if best else found
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None,
                   least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """License notices in the texts of ``docs``: one row per ``doc_id``, notice and ``license``.
@@ -120,13 +168,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
                 # Texts border on each other in the block; a notice lies in one of them.
                 cuts = [low, *(np.flatnonzero(np.diff(words.text[low:high])) + low + 1).tolist(), high]
                 for a, b in zip(cuts, cuts[1:]):
-                    while b - a >= need:
-                        pairs = align(words.hash[a:b].tolist(), template.tolist())
-                        if len(pairs) < need or pairs[-1][0] - pairs[0][0] >= 2 * len(template):
-                            break
-                        first, last = a + pairs[0][0], a + pairs[-1][0]
-                        found.append((int(words.text[first]), first, last, name, len(pairs), len(pairs) / len(template)))
-                        a = last + 1
+                    for first, last, n in _notices(words.hash[a:b].tolist(), template.tolist(), need):
+                        found.append((int(words.text[a]), a + first, a + last, name, n, n / len(template)))
         found.sort(key=lambda f: (f[0], -f[4], f[1], f[3]))
         best: list[tuple] = []
         for one in found:

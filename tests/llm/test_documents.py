@@ -205,6 +205,28 @@ def test_license_notices(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_every_notice_of_a_collection_is_found(spark):
+    mit, bsd = licenses.TEMPLATES["MIT"][1], licenses.TEMPLATES["BSD"][0]
+    full = ("The MIT License (MIT)\n\nCopyright (c) the authors\n\n" + mit + ", subject to the following conditions:\n\n"
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+            "of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+            "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+            "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+            "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+            "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.\n\n")
+    edited = mit.replace("free of charge", "without any fee").replace("persons", "people")
+    short = "Released under the MIT License. "
+    rows = [(0, full), (1, full * 2), (2, full * 5), (3, "the software " + (mit + ". ") * 3),
+            (4, full + edited + ". " + mit), (5, "See the license. " + short * 3 + "More under the license. " + short),
+            (6, full + bsd + ". " + full)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter((r.doc_id, r.license) for r in found) == {
+        (0, "MIT"): 1, (1, "MIT"): 2, (2, "MIT"): 5, (3, "MIT"): 3, (4, "MIT"): 3, (5, "MIT"): 4, (6, "MIT"): 2, (6, "BSD"): 1}
+    for r in found:
+        notice = rows[r.doc_id][1].encode()[r.begin:r.begin + r["size"]].decode()
+        assert notice in (mit, edited, bsd, short.strip(" ."))
+
+
 def test_address_rules(spark):
     cases = {"http://a.org/x": ("org/", "allow"), "https://www.EXAMPLE.org/es/1?x": ("example.org/es/", "block"),
              "http://example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
