@@ -1,10 +1,16 @@
 """Find passages that several documents share, word for word or with small edits.
 
-Shared passages seldom fill a whole line, so paragraphs are cut by what the
-corpus repeats: a paragraph is a run of sentences that also occur elsewhere,
-where single new sentences inside a run are taken for edits.  MinHash bands
-then bring similar paragraphs together, exact Jaccard similarity decides, and
-of each connected group only the first paragraph stays.
+Shared passages begin and end anywhere, also inside a sentence, so paragraphs
+are cut by what the corpus repeats:
+
+1. Of every ``REACH`` neighbouring runs of ``GRAM`` words, the one with the
+   lowest hash is a seed.  Equal passages choose equal seeds, so a passage of
+   ``GRAM + REACH - 1`` words has one that other documents hold too.
+2. Around such seeds all runs of ``GRAM`` words are looked up, which shows to
+   the word where a passage begins and ends.  A paragraph is cut wherever
+   documents begin or cease to share the text.
+3. MinHash bands bring similar paragraphs together, exact Jaccard similarity
+   decides, and of each connected group only the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -12,93 +18,134 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.llm.frames import keep, map_text
 from reelrank.llm.similarity import similar_texts
-from reelrank.llm.words import PUNCTUATION, SMALL_LETTERS, Words, mix, split, text_bytes
+from reelrank.llm.words import PUNCTUATION, SMALL_LETTERS, Words, split, text_bytes, windows
 
 LEAST_WORDS = 30
 LEAST_PART = 5
-PART_SENTENCES = 2
+GRAM = 8
+REACH = 16
 
-_STOPS = np.isin(np.arange(256), np.frombuffer(b".!?\n", dtype=np.uint8))
+_GRAMS = T.StructType([T.StructField("row", T.LongType()), T.StructField("number", T.IntegerType()),
+                       T.StructField("gram", T.LongType())])
 
 
-def sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words, the number of the first word of each sentence, and a hash of each sentence's words."""
+def _words(texts: pa.Array) -> Words:
     data, offsets = text_bytes(texts)
-    words = split(SMALL_LETTERS[data], offsets, PUNCTUATION)
-    stops = np.concatenate([[0], np.cumsum(_STOPS[data])])[words.start]
-    new = np.ones(len(stops), dtype=bool)
-    new[1:] = (np.diff(stops) != 0) | (np.diff(words.text) != 0)
-    first = np.flatnonzero(new)
-    if not len(first):
-        return words, first, np.zeros(0, dtype=np.uint64)
-    place = (np.arange(len(stops)) - np.repeat(first, np.diff(np.append(first, len(stops))))).astype(np.uint64)
-    return words, first, mix(np.add.reduceat(mix(words.hash + place), first))
-
-
-def _sentence_rows(rows: DataFrame) -> DataFrame:
+    return split(SMALL_LETTERS[data], offsets, PUNCTUATION)
+
+
+def _gram_rows(block: pa.RecordBatch, words: Words, first: np.ndarray, value: np.ndarray) -> dict:
+    text = words.text[first]
+    return {"row": block.column(0).take(pa.array(text)), "number": first - np.searchsorted(words.text, text),
+            "gram": value.view(np.int64)}
+
+
+def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the runs of words that are lowest among ``REACH`` neighbours of their text."""
+    first, value = windows(words, GRAM)
+    if len(value) < REACH:
+        return first[:0], value[:0]
+    neighbours = np.lib.stride_tricks.sliding_window_view
+    whole = words.text[first[:1 - REACH]] == words.text[first[REACH - 1:]]
+    lowest = np.where(whole, neighbours(value, REACH).min(axis=1), np.uint64(0))
+    chosen = neighbours(np.pad(lowest, REACH - 1), REACH).max(axis=1) == value
+    return first[chosen], value[chosen]
+
+
+def _seed_rows(rows: DataFrame) -> DataFrame:
     def work(block: pa.RecordBatch) -> dict:
-        words, first, value = sentences(block.column(1))
-        text = words.text[first]
-        number = np.arange(len(first)) - np.searchsorted(text, text)
-        return {"row": block.column(0).take(pa.array(text)), "number": number, "sentence": value.view(np.int64)}
+        words = _words(block.column(1))
+        return _gram_rows(block, words, *seeds(words))
+
+    return map_text(rows.select("row", "text"), _GRAMS, work)
 
-    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("number", T.IntegerType()),
-                           T.StructField("sentence", T.LongType())])
-    return map_text(rows.select("row", "text"), schema, work)
 
+def _places(lists: pa.Array, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Word that each item of ``lists`` (one list for each text) stands at, and the items' other fields."""
+    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    number, *others = (c.to_numpy() for c in lists.flatten().flatten())
+    return np.searchsorted(words.text, owner) + number, others
 
-def _smooth(key: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Give an item the key of its neighbours in the text where these agree."""
-    between = np.zeros(len(key), dtype=bool)
-    between[1:-1] = (key[:-2] == key[2:]) & (key[:-2] != 0) & (text[:-2] == text[2:])
-    return np.where(between, np.roll(key, 1), key)
 
+def _near_rows(rows: DataFrame) -> DataFrame:
+    """All runs of words within reach of the shared seeds (``shared``)."""
+    def work(block: pa.RecordBatch) -> dict:
+        words = _words(block.column(1))
+        at, _ = _places(block.column(2), words)
+        change = np.zeros(len(words.text) + 1, dtype=np.int64)
+        np.add.at(change, np.maximum(at - REACH + 1, np.searchsorted(words.text, words.text[at])), 1)
+        np.add.at(change, np.minimum(at + REACH, np.searchsorted(words.text, words.text[at], side="right")), -1)
+        first, value = windows(words, GRAM)
+        near = np.cumsum(change)[first] > 0
+        return _gram_rows(block, words, first[near], value[near])
 
-def _begins(key: np.ndarray, text: np.ndarray) -> np.ndarray:
-    new = np.ones(len(key), dtype=bool)
-    new[1:] = (np.diff(key) != 0) | (np.diff(text) != 0)
-    return np.flatnonzero(new)
+    return map_text(rows.select("row", "text", "shared"), _GRAMS, work)
 
 
-def _paragraphs(rows: DataFrame, least_words: int) -> DataFrame:
-    """Paragraphs in runs of repeated sentences (``shared``) of at least ``least_words``, with their text.
+def _shared(found: DataFrame, *columns: Column) -> DataFrame:
+    """For each row, the place of its grams that other rows hold too, with ``columns`` of ``low``, ``high`` and ``count``."""
+    # Written first, so that adaptive execution can split the join where a gram stands in very many documents.
+    repeated = keep(found.groupBy("gram").agg(F.min("row").alias("low"), F.max("row").alias("high"),
+                                              F.count(F.lit(1)).alias("count"))
+                    .where("low != high").select("gram", *columns), "passages")
+    return (found.join(repeated, "gram").groupBy("row")
+            .agg(F.collect_list(F.struct("number", *repeated.columns[1:])).alias("shared")))
+
+
+def pieces(words: Words, count: np.ndarray, origin: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each paragraph and the word after its last.
 
-    A run is cut where the sentences begin to come from other documents, and
-    about every ``PART_SENTENCES`` sentences.
+    ``count`` says how often the run of words that starts at a word occurs, 0
+    if in no other document, and ``origin`` in which documents.
     """
+    n = len(count)
+    held = np.concatenate([count > 0, np.zeros(GRAM, dtype=bool)]).astype(np.int64)
+    held[GRAM:] -= count > 0
+    covered = np.cumsum(held)[:n] > 0
+    # Documents that join share the text from the first word of a run, those that leave up to the last.
+    more, less = np.diff(count, prepend=0), np.diff(count, append=0)
+    other = (more == 0) & (np.diff(origin, prepend=0) != 0)
+    new = np.zeros(n + GRAM, dtype=bool)
+    new[:n] = (more > 0) | other | (np.diff(words.text, prepend=-1) != 0)
+    new[GRAM:] |= less < 0
+    new[GRAM - 1:-1] |= other
+    begin = np.flatnonzero(new[:n])
+    text, inside, size = words.text[begin], covered[begin], np.diff(np.append(begin, n))
+    same = np.diff(text, prepend=-1) == 0
+    after_shared = same & np.append(False, inside[:-1])
+    before_shared = np.append(same[1:] & inside[1:], False)
+    # A few new words between shared ones are an edit.
+    linked = inside | (size < LEAST_PART) & after_shared & before_shared
+    run = np.cumsum(~(same & linked & np.append(False, linked[:-1])))
+    long = np.bincount(run, weights=size)[run] >= least_words
+    # Edits and scraps go with the paragraph before them if it stays similar to its copies.
+    joined = linked & (size < LEAST_PART) & after_shared & (np.append(0, size[:-1]) >= 4 * LEAST_PART)
+    end = np.append(begin[1:], n)
+    end[:-1] = np.where(joined[1:], end[1:], end[:-1])
+    good = inside & long & ~joined & (end - begin >= LEAST_PART)
+    return begin[good], end[good]
+
+
+def _paragraphs(rows: DataFrame, least_words: int) -> DataFrame:
+    """Paragraphs in runs of at least ``least_words`` repeated words (``shared``), with their text."""
     def work(block: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(block.column(2))
-        words, first, value = sentences(block.column(2))
-        lists, text = block.column(3), words.text[first]
-        number, low_row, high_row = (c.to_numpy() for c in lists.flatten().flatten())
-        owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-        key = np.zeros(len(first), dtype=np.int64)
-        origin = mix(mix(low_row.astype(np.uint64)) + high_row.astype(np.uint64)) | np.uint64(1)
-        key[np.searchsorted(text, owner) + number] = origin.view(np.int64)
-        key = _smooth(_smooth(key, text), text)
-
-        bounds = np.append(first, len(words.start))
-        run = _begins((key != 0).astype(np.int64), text)
-        run_words = np.diff(bounds[np.append(run, len(key))])
-        # Cuts after sentences that their hash selects fall alike in edited copies.
-        part = np.cumsum(np.append(0, value[:-1] % np.uint64(PART_SENTENCES) == 0)) if len(value) else key
-        begin = np.union1d(_begins(key, text), _begins(part, text))
-        end = np.append(begin[1:], len(key))
-        size = bounds[end] - bounds[begin]
-        good = (key[begin] != 0) & (run_words[np.searchsorted(run, begin, side="right") - 1] >= least_words) \
-            & (size >= LEAST_PART)
-        begin, end, size = begin[good], end[good], size[good]
-        text = text[begin]
-        starts, ends = words.start[bounds[begin]], words.end[bounds[end] - 1]
+        words = _words(block.column(2))
+        at, (times, source) = _places(block.column(3), words)
+        count, origin = np.zeros((2, len(words.text)), dtype=np.int64)
+        count[at], origin[at] = times, source
+        begin, end = pieces(words, count, origin, least_words)
+        text = words.text[begin]
+        starts, ends = words.start[begin], words.end[end - 1]
         whole = data.tobytes()
         return {"row": block.column(0).take(pa.array(text)), "doc_id": block.column(1).take(pa.array(text)),
-                "begin": starts - offsets[text], "size": ends - starts, "n_words": size,
+                "begin": starts - offsets[text], "size": ends - starts, "n_words": end - begin,
                 "text": pa.array([whole[s:e].decode() for s, e in zip(starts, ends)], pa.string())}
 
     schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["doc_id"], T.StructField("begin", T.LongType()),
@@ -116,12 +163,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     passage have no row, nor have null and empty texts.
     """
     rows = keep(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "passages")
-    found = _sentence_rows(rows)
-    # Written first, so that adaptive execution can split the join where a sentence stands in very many documents.
-    shared = keep(found.groupBy("sentence").agg(F.min("row").alias("low"), F.max("row").alias("high"))
-                  .where("low != high"), "passages")
-    sources = found.join(shared, "sentence").groupBy("row").agg(
-        F.collect_list(F.struct("number", "low", "high")).alias("shared"))
+    near = _near_rows(rows.join(_shared(_seed_rows(rows)), "row"))
+    sources = _shared(keep(near, "passages"), F.col("count"), F.xxhash64("low", "high").alias("origin"))
     paragraphs = keep(_paragraphs(rows.join(sources, "row"), least_words)
                       .withColumn("paragraph", F.monotonically_increasing_id()), "passages")
     classes = similar_texts(paragraphs.select(F.col("paragraph").alias("row"), "text"))

@@ -131,6 +131,22 @@ def test_shared_passages_are_found_after_their_first_document(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_shared_passages_begin_and_end_inside_sentences(spark):
+    rng = random.Random(8)
+    new = lambda n: re.sub("[,.]| And", "", prose(rng, n))
+    passage, other, long = new(40), new(35), new(300)
+    edited = " ".join("edit" if i % 60 == 30 else w for i, w in enumerate(long.split(" ")))
+    rows = [(0, f"{new(20)} {passage} {new(20)}"), (1, f"{new(7)} {passage} {new(50)}"), (2, f"{new(30)} {other} {new(9)}"),
+            (3, f"{new(25)} {passage} {other} {new(25)}"), (4, long), (5, f"{new(12)} {edited} {new(12)}"), (6, new(400))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    taken = collections.defaultdict(list)
+    for r in sorted(found, key=lambda r: r.begin):
+        taken[r.doc_id].append((r.first_doc_id, rows[r.doc_id][1][r.begin:r.begin + r["size"]]))
+    assert taken.keys() == {1, 3, 5}
+    assert taken[1] == [(0, passage)] and taken[3] == [(0, passage), (2, other)]
+    assert " ".join(text for _, text in taken[5]) == edited
+
+
 def test_shards_are_even_and_slots_gapless(docs, empty, spark):
     many = spark.range(5003).selectExpr("id as doc_id", "cast(null as string) as text", "'x' as shard")
     dealt = sharding.shard_documents(many.repartition(7), shards=40, bin_rows=10)
