@@ -140,8 +140,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
 
 def shard_sizes(docs: DataFrame) -> DataFrame:
     """Where every document goes among 40 shards whose row counts differ by one at most."""
-    narrow = docs.select("doc_id", (utf8_size("text") + 16).alias("size"),
-                         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return shard_documents(narrow).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"))
+    shard, slot = (free_name(docs, name) for name in ("shard", "slot"))
+    return shard_documents(docs).select(
+        "doc_id", (utf8_size("text") + 16).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        F.col(shard).alias("shard"), F.col(slot).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,14 @@ def test_shards_are_even_and_slots_gapless(docs, empty, spark):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_sizes_are_those_of_the_dealt_texts(docs, monkeypatch):
+    deal = sharding.shard_documents
+    monkeypatch.setattr(sharding, "shard_documents", lambda d: deal(d).withColumn("text", F.concat("text", F.lit("é"))))
+    got = collections.Counter((r.doc_id, r["size"], r.text_crc32) for r in sharding.shard_sizes(docs).collect())
+    texts = [(r.doc_id, b"" if r.text is None else (r.text + "é").encode()) for r in docs.collect()]
+    assert got == collections.Counter((doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts)
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_bounds():
     import numpy as np
     rng = np.random.default_rng(1)
