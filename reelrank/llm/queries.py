@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, language, licenses, mixing, passages, quality, repeats, sharding, similarity, urls
+from reelrank.llm import (clusters, decontamination, language, licenses, mixing, passages, quality, repeats, sharding,
+                          similarity, tokens, urls)
 from reelrank.llm.frames import read
 
+# Longest text, in tokens, that fits one training sequence.
+TOKEN_LIMIT = 2048
+
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path and verdict of every crawled page's address."""
@@ -62,3 +69,27 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in the documents, with the bytes they take."""
     return licenses.find_licenses(read(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every usable embedding, with its distance and the sums of squared distances."""
+    found = clusters.cluster_vectors(read(spark, root, "embeddings"))
+    inertia = {row.cluster: row.total
+               for row in found.members.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    # One entry for each centroid, whose number is a parameter.
+    per_cluster = lambda values, kind: F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")[F.col("cluster")]
+    return found.members.select(
+        "vec_id", "cluster", "distance",
+        per_cluster([inertia.get(c, 0) for c in range(len(digests))], "long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"), per_cluster(digests, "string").alias("centroid_sha256"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one training sequence.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizer's file.
+    """
+    counted = tokens.count_tokens(read(spark, root, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
