@@ -15,16 +15,20 @@ NUM_FACTORS = 15
 
 
 def score_pairs(ratings: DataFrame, model: FactorModel, k: int = NUM_FACTORS,
-                also: tuple[str, ...] = ()) -> DataFrame:
+                also: tuple[str, ...] = (), unseen: float | None = None) -> DataFrame:
     """Model prediction x_m . t_u + item_mean for every observed pair; a
-    missing factor row or mean counts as zero and no row is dropped.  ``also``
-    names further columns of the model's movies to return."""
+    missing factor row or mean counts as zero and no row is dropped.  With
+    ``unseen``, a movie without saved factors is predicted as that value, such
+    as the mean of all ratings.  ``also`` names further columns to return: of
+    the ratings, of the model's movies, or the factors ``x`` and ``t``."""
     u = model.users.select("user_id", F.col("factors").alias("t"))
     m = model.movies.withColumnRenamed("factors", "x")
-    joined = with_movie_columns(ratings.select("user_id", "movie_id", "rating").join(u, "user_id", "left"), m)
-    return joined.select("user_id", "movie_id", "rating", *also,
-                         (dot(F.col("x"), F.col("t"), k) + F.coalesce("item_mean", F.lit(0.0)))
-                         .alias("predicted_rating"))
+    own = ratings.select("user_id", "movie_id", "rating", *[c for c in also if c in ratings.columns])
+    joined = with_movie_columns(own.join(u, "user_id", "left"), m)
+    score = dot(F.col("x"), F.col("t"), k) + F.coalesce("item_mean", F.lit(0.0))
+    if unseen is not None:
+        score = F.when(F.col("x").isNull(), F.lit(unseen)).otherwise(score)
+    return joined.select("user_id", "movie_id", "rating", *also, score.alias("predicted_rating"))
 
 
 def rmse_of(pred: Column, actual: Column) -> Column:

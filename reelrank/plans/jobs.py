@@ -10,7 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import catalog, cleaning, factorization, ranking, recommend, stats, subset
+from reelrank.operators import (backtest, catalog, cleaning, factorization, fold_in, neighbours, ranking, recommend,
+                                stats, subset, tuning)
 from reelrank.operators.evaluation import baseline_predict, compare_models, rmse, score_pairs
 from reelrank.operators.identity import pseudonymize_users
 from reelrank.operators.posters import poster_match
@@ -125,6 +126,14 @@ def train_model(spark: SparkSession, ratings: DataFrame, state_dir: str,
                                solver=params.solver)
 
 
+def _saved_once(spark: SparkSession, model: FactorModel, path: str) -> FactorModel:
+    """Save ``model`` under ``path`` unless an earlier run has finished doing so; load it."""
+    # The user factors are written last, so a model with finished ones is whole.
+    if not complete_folders(spark, f"{path}/attempt=*/user_factors"):
+        save_model(model, f"{path}/attempt={uuid.uuid4().hex[:12]}")
+    return load_model(spark, complete_folders(spark, f"{path}/attempt=*/user_factors")[0].rsplit("/", 1)[0])
+
+
 def train_recommender_model(spark: SparkSession, root: str, out_dir: str,
                             params: TrainParams = TrainParams(),
                             subset_params: SubsetParams = SubsetParams()) -> DataFrame:
@@ -137,11 +146,7 @@ def train_recommender_model(spark: SparkSession, root: str, out_dir: str,
     s = write_once(s, _out(out_dir, "subset"))
     result = train_model(spark, s, _out(out_dir, "state"), params)
     write_once(factorization.loss_history(spark, result.history), _out(out_dir, "loss_history"))
-    # The user factors are written last, so a model with finished ones is whole.
-    if not complete_folders(spark, _out(out_dir, "model/attempt=*/user_factors")):
-        save_model(result.model, _out(out_dir, f"model/attempt={uuid.uuid4().hex[:12]}"))
-    whole = complete_folders(spark, _out(out_dir, "model/attempt=*/user_factors"))[0]
-    saved = load_model(spark, whole.rsplit("/", 1)[0])
+    saved = _saved_once(spark, result.model, _out(out_dir, "model"))
     movies = saved.movies.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"),
                                  "factors", "item_mean")
     users = saved.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"),
@@ -154,12 +159,27 @@ def holdout_evaluate(spark: SparkSession, root: str, out_dir: str,
                      split_seed: int = 42, subset_params: SubsetParams = SubsetParams()) -> DataFrame:
     """Seeded 80/20 split of the active subset, training on the train part
     and scoring the test part against the item-average baseline."""
-    s = active_subset(spark, root, subset_params)
-    split = ranking.train_test_split(s, train_fraction, split_seed)
-    split = write_once(split, _out(out_dir, "split"))
+    split = write_once(ranking.train_test_split(active_subset(spark, root, subset_params), train_fraction, split_seed),
+                       _out(out_dir, "split"))
+    return _evaluate_split(spark, split, out_dir, params)
+
+
+def holdout_evaluate_fixed_steps(spark: SparkSession, root: str, out_dir: str, params: TrainParams = TrainParams(),
+                                 train_fraction: float = 0.8,
+                                 subset_params: SubsetParams = SubsetParams()) -> DataFrame:
+    """:func:`holdout_evaluate` with a split and starting factors that any system can repeat."""
+    split = write_once(tuning.digest_split(active_subset(spark, root, subset_params), train_fraction, params.seed),
+                       _out(out_dir, "split"))
+    return _evaluate_split(spark, split, out_dir, params,
+                           tuning.digest_factors(split.where("is_train"), params.k, params.seed))
+
+
+def _evaluate_split(spark: SparkSession, split: DataFrame, out_dir: str, params: TrainParams,
+                    initial: DataFrame | None = None) -> DataFrame:
+    """Train on the train rows of ``split`` and compare the errors on the others with the item averages."""
     train_rows = split.where("is_train").drop("is_train")
     test_rows = split.where(~F.col("is_train")).drop("is_train")
-    result = train_model(spark, train_rows, _out(out_dir, "state"), params)
+    result = train_model(spark, train_rows, _out(out_dir, "state"), params, initial)
     preds = score_pairs(test_rows, result.model, params.k)
     base = baseline_predict(train_rows, test_rows)
     joined = preds.join(base.select("user_id", "movie_id", "baseline_prediction"),
@@ -171,10 +191,43 @@ def holdout_evaluate(spark: SparkSession, root: str, out_dir: str,
     return write_once(out, _out(out_dir, "evaluation"))
 
 
+def tune_regularization(spark: SparkSession, root: str, out_dir: str, params: TrainParams = TrainParams(),
+                        subset_params: SubsetParams = SubsetParams()) -> DataFrame:
+    """Cross-validated error of each regularisation strength on the active subset, written under ``out_dir``."""
+    s = write_once(active_subset(spark, root, subset_params), _out(out_dir, "subset"))
+    errors = tuning.cross_validate(s, k=params.k, alpha=params.alpha, steps=params.steps, seed=params.seed)
+    return write_once(errors, _out(out_dir, "errors"))
+
+
 def saved_model(spark: SparkSession, root: str) -> FactorModel:
     return model_from_tables(tables.movie_factors(spark, root), tables.user_factors(spark, root))
 
 
+def extend_saved_model(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Factors for the ids that the saved model lacks; the model with them is written under ``out_dir``."""
+    model = saved_model(spark, root)
+    new = write_once(fold_in.new_factors(shared_clean_ratings(spark, root), model), _out(out_dir, "new_rows"))
+    _saved_once(spark, fold_in.extended_model(model, new), _out(out_dir, "model"))
+    return new
+
+
+def similar_movies(spark: SparkSession, root: str, n: int = recommend.DEFAULT_N) -> DataFrame:
+    """The ``n`` most similar well-supported catalogue movies of each movie of the saved model."""
+    movies = saved_model(spark, root).movies
+    titles = tables.movies(spark, root).select("movie_id", "title")
+    candidates = (movies.join(recommend.supported_movies(clean_ratings(spark, root)), "movie_id", "left_semi")
+                  .join(titles, "movie_id", "left_semi"))
+    found = neighbours.nearest_movies(movies, candidates, n)
+    titles = titles.withColumnRenamed("movie_id", "similar_movie_id")
+    return found.join(titles, "similar_movie_id").select("movie_id", "rank", "similar_movie_id", "title", "distance")
+
+
+def shared_states(spark: SparkSession, root: str, moment: int = backtest.TRAINED_AT) -> DataFrame:
+    """Current and earlier rating of every pair, written once for jobs that read them several times."""
+    checkpoint_root(spark)
+    return backtest.states_as_of(tables.ratings(spark, root), moment).checkpoint(eager=True)
+
+
 def serve_recommendation_requests(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Answer every distinct logged request with titles and poster URLs and
     write each requesting user's top-rated history beside the answers."""

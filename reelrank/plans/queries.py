@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import (catalog, cleaning, evaluation, factorization, identity, pivot, ranking,
+from reelrank.operators import (backtest, catalog, cleaning, evaluation, factorization, identity, pivot, ranking,
                                 recommend, stats, subset)
 from reelrank.operators.posters import poster_match as match_posters
 from reelrank.plans import jobs
@@ -54,6 +54,21 @@ def holdout_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return jobs.holdout_evaluate(spark, root, new_work_dir(spark, "holdout_evaluate"))
 
 
+def holdout_evaluate_fixed_steps(spark: SparkSession, root: str) -> DataFrame:
+    """The holdout comparison with a split and a start that any system can repeat."""
+    return jobs.holdout_evaluate_fixed_steps(spark, root, new_work_dir(spark, "holdout_evaluate_fixed_steps"))
+
+
+def tune_regularization(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated error of each regularisation strength, and the best one for the next training."""
+    return jobs.tune_regularization(spark, root, new_work_dir(spark, "tune_regularization"))
+
+
+def extend_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Factors for users and movies that arrived after training, written with the saved rows as a model."""
+    return jobs.extend_saved_model(spark, root, new_work_dir(spark, "extend_saved_model"))
+
+
 def cold_start_recommend(spark: SparkSession, root: str) -> DataFrame:
     """Answer every distinct request from the saved model for users with at least five ratings,
     else from the popularity list."""
@@ -393,6 +408,21 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.compare_with_item_means(_shared_d(spark, root), jobs.saved_model(spark, root))
 
 
+def backtest_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the saved model and of earlier movie means on the ratings since its training, by period."""
+    return backtest.error_by_period(jobs.shared_states(spark, root), jobs.saved_model(spark, root))
+
+
+def evaluate_top_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the model's and the popularity lists by what users liked after training."""
+    return backtest.top_list_quality(jobs.shared_states(spark, root), jobs.saved_model(spark, root))
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Five most similar well-supported movies of every movie of the saved model."""
+    return jobs.similar_movies(spark, root)
+
+
 # Streaming ------------------------------------------------------------------
 
 def _ingested(spark: SparkSession, root: str, name: str) -> ingest.IngestPaths:
