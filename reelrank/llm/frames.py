@@ -16,6 +16,9 @@ from reelrank.session import new_work_dir
 from reelrank.sources.tables import table_path
 
 
+ROW_BITS = 33
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -32,6 +35,25 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, job: str, stored: bool = False) -> DataFrame:
+    """Every row of ``docs`` as one column ``document``, with a ``row`` number that all later reads agree on.
+
+    The upper bits of the number say in which part of the table the row lies,
+    the lower ``ROW_BITS`` its place there.  With ``stored``, ``docs`` is read
+    from files that do not change meanwhile, and rows are known by file and
+    place; else they are written with their numbers first.
+    """
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    if not stored:
+        return keep(docs.select(document, F.monotonically_increasing_id().alias("row")), job)
+    placed = docs.select(document, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    # One row per file reaches the driver.
+    files = sorted(row["file"] for row in placed.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "part long, file string")
+    return placed.join(F.broadcast(numbers), "file").select(
+        "document", (F.shiftleft("part", ROW_BITS) + F.col("index")).alias("row"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added while ``df`` has such a column."""
     taken = {c.lower() for c in df.columns}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.frames import keep
+from reelrank.llm.frames import keep, numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -133,9 +133,9 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
-    """How many words the mix takes of every document, repeats counted.
+    """How many words the mix takes of every document, repeats counted, and from which slot on.
 
-    A document without words has size 0 and is never taken.  Repeated rows are
+    A document without words has size 0 and is never taken, so its ``first_slot`` is null.  Repeated rows are
     separate documents.  A null source is a source of its own.
     """
     sized = _sized(docs)
@@ -143,28 +143,29 @@ def taken_words(docs: DataFrame) -> DataFrame:
     names = docs.sparkSession.createDataFrame(
         targets, T.StructType([T.StructField("_name", sized.schema["source"].dataType),
                                T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType())]))
-    taken = mix_pieces(sized, targets).groupBy("_row").agg(F.sum("words").alias("taken"))
+    taken = mix_pieces(sized, targets).groupBy("_row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return (sized.join(taken, "_row", "left")
             .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("_name")))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    "first_slot"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, stored: bool = False) -> DataFrame:
     """The documents of the mix with all their columns, one row for each time one is taken.
 
     Documents stay whole: one that is cut by the end of its source's target is
-    in if half of its words are.
+    in if half of its words are.  ``stored`` says that ``docs`` is read from
+    files, which saves a copy of them.
     """
-    numbered = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                                F.monotonically_increasing_id().alias("_row")), "mixing")
+    rows = numbered(docs, "mixing", stored).withColumnRenamed("row", "_row")
     text = F.col("document.text")
-    sized = numbered.select("_row", F.col("document.source").alias("source"),
+    sized = rows.select("_row", F.col("document.source").alias("source"),
                             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                             F.xxhash64("document.doc_id", text).alias("_key"))
     pieces = mix_pieces(sized, source_targets(sized, "source", "size"))
     times = (pieces.groupBy("_row", "pass").agg(F.sum("words").alias("words"))
              .join(sized.select("_row", "size"), "_row").where("2 * words >= size")
              .groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("copies")))
-    return (numbered.join(times, "_row")
+    return (rows.join(times, "_row")
             .select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
             .select("document.*"))

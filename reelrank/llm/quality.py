@@ -123,12 +123,16 @@ def quality_ledger(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     def work(block: pa.RecordBatch) -> dict:
         return {id_column: block.column(0), **measure(block.column(1))}
 
-    measured = map_text(docs.select(id_column, "text"), schema, work)
+    return map_text(docs.select(id_column, "text"), schema, work).withColumn("failed_rules", failed_rules())
+
+
+def failed_rules() -> Column:
+    """One bit for each rule that a row's measurements fail."""
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, (_, rule) in enumerate(RULES)]
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)
-    return measured.withColumn("failed_rules", total.cast("long"))
+    return total.cast("long")
 
 
 def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
@@ -158,5 +162,4 @@ def passing_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
     def work(block: pa.RecordBatch) -> dict:
         return {"document": block.column(0), **measure(block.column(1))}
 
-    failed = " or ".join(f"({rule})" for name, rule in RULES if name in POLICIES[policy])
-    return map_text(whole, schema, work).where(f"not ({failed})").select("document.*")
+    return map_text(whole, schema, work).where(~fails(policy, failed_rules())).select("document.*")

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelrank.llm.frames import free_name, keep, utf8_size
+from reelrank.llm.frames import ROW_BITS, free_name, numbered, utf8_size
 
 SHARDS = 40
 BIN_ROWS = 250_000
-_ROW_BITS = 33
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -79,20 +78,19 @@ def _deal(part: int, bounds: np.ndarray, shards: int, bins: int, seed: int) -> t
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
-                    bin_rows: int = BIN_ROWS) -> DataFrame:
+                    bin_rows: int = BIN_ROWS, stored: bool = False) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot``, the gapless place in the shard.
 
     Every row gets one place, repeated rows and rows full of nulls too; an
     empty table stays empty.  If ``docs`` has a column of either name, the new
     one gets an underscore.  Each shard is dealt to bins of about ``bin_rows``
-    rows, so no task holds a whole shard.
+    rows, so no task holds a whole shard.  ``stored`` says that ``docs`` is read
+    from files, which saves a copy of them.
     """
     spark = docs.sparkSession
     shard, slot = (free_name(docs, name) for name in ("shard", "slot"))
-    # Partition and row number are written with the rows, so every later job sees the same ones.
-    placed = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                              F.monotonically_increasing_id().alias("place")), "sharding")
-    counts = (placed.groupBy(F.shiftright("place", _ROW_BITS).alias("part"))
+    placed = numbered(docs, "sharding", stored).withColumnRenamed("row", "place")
+    counts = (placed.groupBy(F.shiftright("place", ROW_BITS).alias("part"))
               .agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect())
     parts = np.array([r["part"] for r in counts], dtype=np.int64)
     bounds = np.concatenate([[0], np.cumsum([r["n"] for r in counts], dtype=np.int64)]).astype(np.int64)
@@ -121,11 +119,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 42,
         for batch in batches:
             at = batch.column("place").to_numpy()
             new = np.zeros((3, len(at)), dtype=np.int64)
-            for part in np.unique(at >> _ROW_BITS):
+            for part in np.unique(at >> ROW_BITS):
                 if part != held:
                     held, dealt = part, _deal(int(np.searchsorted(parts, part)), bounds, shards, bins, seed)
-                mine = at >> _ROW_BITS == part
-                row = at[mine] & ((1 << _ROW_BITS) - 1)
+                mine = at >> ROW_BITS == part
+                row = at[mine] & ((1 << ROW_BITS) - 1)
                 new[:, mine] = [column[row] for column in dealt]
             columns = [*batch.columns, *(pa.array(column) for column in new)]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)

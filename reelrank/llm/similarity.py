@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.llm.components import components
-from reelrank.llm.frames import keep, map_text
+from reelrank.llm.frames import keep, map_text, numbered
 from reelrank.llm.words import mix, normal_words, shingle_sets
 
 THRESHOLD = 0.8
@@ -215,16 +215,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return found.join(names, "class").select("doc_id", "class_id", F.col("links").alias("n_links"))
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, stored: bool = False) -> DataFrame:
     """One document of each similarity class, with all its columns.
 
     The smallest ``doc_id`` stays (a null is smallest), then the smallest text
-    hash, so reruns keep the same documents on any partitioning.
+    hash, so reruns keep the same documents on any partitioning.  ``stored``
+    says that ``docs`` is read from files, which saves a copy of them.
     """
-    numbered = keep(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                                F.monotonically_increasing_id().alias("row")), "similarity")
+    rows = numbered(docs, "similarity", stored)
     text = F.col("document.text")
-    found = similar_texts(numbered.select("row", text.alias("text")))
-    order = numbered.select("row", F.struct("document.doc_id", F.xxhash64(text).alias("hash"), "row").alias("order"))
+    found = similar_texts(rows.select("row", text.alias("text")))
+    order = rows.select("row", F.struct("document.doc_id", F.xxhash64(text).alias("hash"), "row").alias("order"))
     first = found.join(order, "row").groupBy("class").agg(F.min("order").alias("first")).select("first.row")
-    return numbered.join(first, "row", "left_semi").select("document.*")
+    return rows.join(first, "row", "left_semi").select("document.*")
