@@ -1,7 +1,8 @@
 """From crawled documents to shuffled training shards, stage by stage.
 
 Each stage takes the documents that the one before it kept, written as
-Parquet, and returns its own.  ``run`` applies all of them.
+Parquet, and returns its own.  ``run`` applies all of them.  As the documents
+lie in files, stages refer to rows by file and place and write no copies.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    return similarity.distinct_documents(docs)
+    return similarity.distinct_documents(docs, stored=True)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents of each source as often as its weight asks for."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, stored=True)
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents to shards of equal size in random order."""
-    return sharding.shard_documents(docs)
+    return sharding.shard_documents(docs, stored=True)
 
 
 STAGES = [
