@@ -39,11 +39,9 @@ HOT_STRETCHES = 20_000
 SORT_STRETCHES = 20_000
 _PIECE = 1 << 23
 _PLACE_BITS = 24
-_START_BITS = 40
 
-_START_MASK = (1 << _START_BITS) - 1
-
-_SPAN = [T.StructField("rank", T.LongType()), T.StructField("at", T.LongType()), T.StructField("n", T.IntegerType())]
+_SPAN = [T.StructField("rank", T.LongType()), T.StructField("salt", T.LongType()), T.StructField("at", T.LongType()),
+         T.StructField("n", T.IntegerType())]
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,17 +82,16 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 def _keyed(docs: DataFrame) -> DataFrame:
     """``rank`` and ``salt`` order documents: by id, null last; texts with one id by hash."""
     return docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"),
-                       F.pmod(F.xxhash64("text"), F.lit(1 << 22)).alias("salt"), "text")
+                       F.xxhash64("text").alias("salt"), "text")
 
 
 def _anchored(keyed: DataFrame) -> DataFrame:
-    """One row per stretch; ``at`` holds the salt and the first window.
+    """One row per stretch; ``at`` is its first window.
 
     Stretches equal to an earlier one of their own text are marked ``again``.
     """
     schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("content", T.LongType()),
-                           T.StructField("rank", T.LongType()), T.StructField("at", T.LongType()),
-                           T.StructField("n", T.IntegerType()), T.StructField("again", T.BooleanType())])
+                           *_SPAN, T.StructField("again", T.BooleanType())])
 
     def work(block: pa.RecordBatch) -> dict:
         found = stretches(*text_bytes(block.column(2)))
@@ -108,10 +105,10 @@ def _anchored(keyed: DataFrame) -> DataFrame:
         n = np.add.reduceat(n, head) if len(head) else n
         text, anchor, content, start, again = (c[head] for c in (text, anchor, content, start, again))
         rank, salt = (block.column(i).to_numpy()[text] for i in (0, 1))
-        at = (salt << _START_BITS) + start
-        anchor = np.where(again, mix(mix(rank.view(np.uint64)) + at.view(np.uint64)), anchor)
-        return {"anchor": anchor.view(np.int64), "content": content.view(np.int64), "rank": rank, "at": at, "n": n,
-                "again": again}
+        own = mix(mix(rank.view(np.uint64)) + salt.view(np.uint64)) + start.view(np.uint64)
+        anchor = np.where(again, mix(own), anchor)
+        return {"anchor": anchor.view(np.int64), "content": content.view(np.int64), "rank": rank, "salt": salt,
+                "at": start, "n": n, "again": again}
 
     return map_text(keyed.select("rank", "salt", "text"), schema, work)
 
@@ -119,44 +116,44 @@ def _anchored(keyed: DataFrame) -> DataFrame:
 def _marked(docs: DataFrame) -> DataFrame:
     """Stretches that matter: repeats of an equal one, with null ``anchor``, and those that differ
     from others of their anchor."""
-    equal = Window.partitionBy("anchor", "content").orderBy("rank", "at")
+    equal = Window.partitionBy("anchor", "content").orderBy("rank", "salt", "at")
     every = Window.partitionBy("anchor")
     return (_anchored(docs).withColumn("place", F.rank().over(equal))
             .withColumns({"low": F.min("content").over(every), "high": F.max("content").over(every)})
             .where("again or place > 1 or low != high")
-            .select(F.when((F.col("place") == 1) & ~F.col("again"), F.col("anchor")).alias("anchor"), "rank", "at", "n"))
+            .select(F.when((F.col("place") == 1) & ~F.col("again"), F.col("anchor")).alias("anchor"), "rank", "salt", "at", "n"))
 
 
 def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
-    """One list for each document; its length is bounded by the text's."""
-    return (rows.groupBy("rank", F.shiftright("at", _START_BITS).alias("salt"))
-            .agg(F.collect_list(F.struct(*columns)).alias("parts")))
+    """One list for each document; its length is bounded by the text's, as repeated rows add nothing to it."""
+    return rows.groupBy("rank", "salt").agg(F.collect_set(F.struct(*columns)).alias("parts"))
 
 
 def _cut_out(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` (stretches) with the bytes that their windows cover."""
     def work(block: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(block.column(1))
-        lists = block.column(2)
+        lists = block.column(3)
         text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
         anchor, at, n = (c.to_numpy() for c in lists.flatten().flatten())
-        low = offsets[text] + (at & _START_MASK)
+        low = offsets[text] + at
         size = n + LENGTH - 1
         ends = np.concatenate([[0], np.cumsum(size)])
         inside = np.arange(ends[-1]) - np.repeat(ends[:-1] - low, size)
-        return {"anchor": anchor, "rank": block.column(0).to_numpy()[text], "at": at, "n": n,
+        rank, salt = (block.column(i).to_numpy()[text] for i in (0, 2))
+        return {"anchor": anchor, "rank": rank, "salt": salt, "at": at, "n": n,
                 "bytes": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(n), [
                     None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[inside])])}
 
     schema = T.StructType([T.StructField("anchor", T.LongType()), *_SPAN, T.StructField("bytes", T.BinaryType())])
     return map_text(docs.join(_by_document(rows, "anchor", "at", "n"), ["rank", "salt"])
-                    .select("rank", "text", "parts"), schema, work)
+                    .select("rank", "text", "salt", "parts"), schema, work)
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that agree with an earlier one, found by sorting the suffixes of stretches.
 
-    Rows come in order of anchor, rank and place.  Whole anchors are sorted
+    Rows come in order of anchor, document and place.  Whole anchors are sorted
     together, ``SORT_STRETCHES`` rows or one anchor at a time.
     """
     held = pa.table({})
@@ -174,43 +171,49 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _sort_suffixes(rows: pa.Table) -> pa.RecordBatch:
-    rank, at, n = (rows.column(c).to_numpy() for c in ("rank", "at", "n"))
+    rank, salt, at, n = (rows.column(c).to_numpy() for c in ("rank", "salt", "at", "n"))
     data, offsets = binary_bytes(rows.column("bytes").combine_chunks())
     owner = np.repeat(np.arange(len(n)), n)
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
     window = at[owner] + shift
+    place = (rank[owner], salt[owner], window)
     again = np.zeros(len(owner), dtype=bool)
     for run in equal_runs(data, offsets[owner] + shift, LENGTH):
         again[run[1:]] = True
         # A row given twice is one document, not a repeat of itself.
         for other in run[1:]:
-            if rank[owner[other]] != rank[owner[run[0]]] or window[other] != window[run[0]]:
+            if any(c[other] != c[run[0]] for c in place):
                 break
             again[other] = False
     # Neighbouring windows of a stretch become one span.
     begin = np.flatnonzero(again & ~(np.append(False, again[:-1]) & (np.diff(owner, prepend=-1) == 0)))
     count = np.add.reduceat(again, begin) if len(begin) else begin
-    return pa.RecordBatch.from_arrays([pa.array(rank[owner[begin]]), pa.array(window[begin]),
-                                       pa.array(count.astype(np.int32))], ["rank", "at", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(rank[owner[begin]]), pa.array(salt[owner[begin]]), pa.array(window[begin]),
+                                       pa.array(count.astype(np.int32))], ["rank", "salt", "at", "n"])
 
 
 def _repeated_hashes(rows: DataFrame) -> DataFrame:
-    """The same for anchors with too many stretches to sort: the first of each window hash stays."""
+    """The same for anchors with too many stretches to sort: the first of each window stays.
+
+    Windows are told apart by their own hash and that of their anchor, 128 bits in all.
+    """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rank, at, n = (batch.column(c).to_numpy() for c in ("rank", "at", "n"))
+            anchor, rank, salt, at, n = (batch.column(c).to_numpy() for c in ("anchor", "rank", "salt", "at", "n"))
             data, offsets = binary_bytes(batch.column("bytes"))
             owner = np.repeat(np.arange(len(n)), n)
             shift = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
             start = offsets[owner] + shift
             yield pa.RecordBatch.from_arrays(
-                [pa.array(span_hashes(data, start, start + LENGTH).view(np.int64)), pa.array(rank[owner]),
-                 pa.array(at[owner] + shift)], ["hash", "rank", "at"])
+                [pa.array(anchor[owner]), pa.array(span_hashes(data, start, start + LENGTH).view(np.int64)),
+                 pa.array(rank[owner]), pa.array(salt[owner]), pa.array(at[owner] + shift)],
+                ["anchor", "hash", "rank", "salt", "at"])
 
-    every = rows.mapInArrow(windows, "hash long, rank long, at long")
-    first = every.groupBy("hash").agg(F.min(F.struct("rank", "at")).alias("first"))
-    return (every.join(first, "hash").where(F.struct("rank", "at") != F.col("first"))
-            .select("rank", "at", F.lit(1).alias("n")))
+    every = rows.mapInArrow(windows, "anchor long, hash long, rank long, salt long, at long")
+    place = F.struct("rank", "salt", "at")
+    first = every.groupBy("anchor", "hash").agg(F.min(place).alias("first"))
+    return (every.join(first, ["anchor", "hash"]).where(place != F.col("first"))
+            .select("rank", "salt", "at", F.lit(1).alias("n")))
 
 
 def remove_repeats(docs: DataFrame, hot: int = HOT_STRETCHES) -> DataFrame:
@@ -229,17 +232,17 @@ def remove_repeats(docs: DataFrame, hot: int = HOT_STRETCHES) -> DataFrame:
     many = contested.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).where(F.col("stretches") > hot)
     cut_out = keep(_cut_out(keyed, contested), "repeats")
     sorted_ = (cut_out.join(many, "anchor", "left_anti").repartition("anchor")
-               .sortWithinPartitions("anchor", "rank", "at")
+               .sortWithinPartitions("anchor", "rank", "salt", "at")
                .mapInArrow(_repeated_windows, T.StructType(_SPAN)))
     hashed = _repeated_hashes(cut_out.join(many, "anchor", "left_semi"))
-    spans = marked.where("anchor is null").select("rank", "at", "n").union(sorted_).union(hashed)
+    spans = marked.where("anchor is null").select("rank", "salt", "at", "n").union(sorted_).union(hashed)
 
     def remove(block: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(block.column(1))
         lists = pc.fill_null(pc.list_value_length(block.column(2)), 0).to_numpy(zero_copy_only=False)
         text = np.repeat(np.arange(len(lists)), lists)
         at, n = (c.to_numpy() for c in block.column(2).flatten().flatten())
-        low = offsets[text] + (at & _START_MASK)
+        low = offsets[text] + at
         change = np.zeros(len(data) + 1, dtype=np.int64)
         np.add.at(change, low, 1)
         np.add.at(change, low + n + LENGTH - 1, -1)
