@@ -6,9 +6,11 @@ are cut by what the corpus repeats:
 1. Of every ``REACH`` neighbouring runs of ``GRAM`` words, the one with the
    lowest hash is a seed.  Equal passages choose equal seeds, so a passage of
    ``GRAM + REACH - 1`` words has one that other documents hold too.
-2. Around such seeds all runs of ``GRAM`` words are looked up, which shows to
-   the word where a passage begins and ends.  A paragraph is cut wherever
-   documents begin or cease to share the text.
+2. Where the same documents hold two neighbouring seeds and all words between
+   them, nothing more has to be looked up.  Elsewhere a passage begins, ends or
+   was edited, and the runs of ``GRAM`` words between the seeds show to the
+   word where.  A paragraph is cut wherever documents begin or cease to share
+   the text.
 3. MinHash bands bring similar paragraphs together, exact Jaccard similarity
    decides, and of each connected group only the first paragraph stays.
 """
@@ -18,13 +20,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.frames import keep, map_text
+from reelrank.llm.frames import keep, map_text, numbered
 from reelrank.llm.similarity import similar_texts
-from reelrank.llm.words import PUNCTUATION, SMALL_LETTERS, Words, split, text_bytes, windows
+from reelrank.llm.words import PUNCTUATION, SMALL_LETTERS, Words, mix, split, text_bytes, windows
 
 LEAST_WORDS = 30
 LEAST_PART = 5
@@ -32,7 +34,7 @@ GRAM = 8
 REACH = 16
 
 _GRAMS = T.StructType([T.StructField("row", T.LongType()), T.StructField("number", T.IntegerType()),
-                       T.StructField("gram", T.LongType())])
+                       T.StructField("gram", T.LongType()), T.StructField("next", T.LongType())])
 
 
 def _words(texts: pa.Array) -> Words:
@@ -40,10 +42,10 @@ def _words(texts: pa.Array) -> Words:
     return split(SMALL_LETTERS[data], offsets, PUNCTUATION)
 
 
-def _gram_rows(block: pa.RecordBatch, words: Words, first: np.ndarray, value: np.ndarray) -> dict:
+def _gram_rows(block: pa.RecordBatch, words: Words, first: np.ndarray, value: np.ndarray, after: np.ndarray) -> dict:
     text = words.text[first]
     return {"row": block.column(0).take(pa.array(text)), "number": first - np.searchsorted(words.text, text),
-            "gram": value.view(np.int64)}
+            "gram": value.view(np.int64), "next": after.view(np.int64)}
 
 
 def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -59,45 +61,106 @@ def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seed_rows(rows: DataFrame) -> DataFrame:
+    """All seeds, each with a hash of the words from it to the next seed of its text."""
     def work(block: pa.RecordBatch) -> dict:
         words = _words(block.column(1))
-        return _gram_rows(block, words, *seeds(words))
+        first, value = seeds(words)
+        # Words count by their hash times an odd number for their distance, so their order matters.
+        numbers = np.arange(len(words.hash), dtype=np.uint64)
+        plain, placed = (np.append(np.uint64(0), np.cumsum(v)) for v in (words.hash, words.hash * numbers))
+        low, high = first[:-1], first[1:]
+        total = plain[high] - plain[low]
+        between = mix(2 * (placed[high] - placed[low] - total * low.astype(np.uint64)) + total) ^ value[1:]
+        after = np.zeros(len(first), dtype=np.uint64)
+        after[:-1] = np.where(words.text[low] == words.text[high], between, np.uint64(0))
+        return _gram_rows(block, words, first, value, after)
 
     return map_text(rows.select("row", "text"), _GRAMS, work)
 
 
-def _places(lists: pa.Array, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Word that each item of ``lists`` (one list for each text) stands at, and the items' other fields."""
-    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    number, *others = (c.to_numpy() for c in lists.flatten().flatten())
-    return np.searchsorted(words.text, owner) + number, others
+def _shared(found: DataFrame) -> DataFrame:
+    """For each row, the places of its grams that other rows hold too.
 
-
-def _near_rows(rows: DataFrame) -> DataFrame:
-    """All runs of words within reach of the shared seeds (``shared``)."""
+    ``count`` and ``origin`` say how often a gram occurs and in which rows,
+    ``same`` whether the same words follow it everywhere.
+    """
+    # Written first, so that adaptive execution can split the join where a gram stands in very many documents.
+    repeated = keep(found.groupBy("gram").agg(
+        F.min("row").alias("low"), F.max("row").alias("high"), F.count(F.lit(1)).alias("count"),
+        F.bit_xor(F.xxhash64("row")).alias("origin"), (F.min("next") == F.max("next")).alias("same"))
+        .where("low != high").drop("low", "high"), "passages")
+    return (found.drop("next").join(repeated, "gram").groupBy("row")
+            .agg(F.collect_list(F.struct("number", "count", "origin", "same")).alias("shared")))
+
+
+class _Sharing:
+    """What is known of each word's run of ``GRAM`` words: how often it occurs, and in which rows."""
+
+    def __init__(self, words: Words, shared: pa.Array):
+        self.words = words
+        self.count, self.origin = np.zeros((2, len(words.text)), dtype=np.int64)
+        same = self._add(shared)
+        first, _ = seeds(words)
+        low, high = first[:-1], first[1:]
+        one_text = words.text[low] == words.text[high]
+        alike = one_text & (self.count[low] == self.count[high]) & (self.origin[low] == self.origin[high])
+        some = (self.count[low] > 0) | (self.count[high] > 0)
+        self.first, self.alike = first, alike
+        self.settled, self.open = alike & some & same[low], one_text & some & ~(alike & same[low])
+
+    def _add(self, lists: pa.Array) -> np.ndarray:
+        """Enter the places of ``lists`` (one list for each text); which of them are followed by the same words."""
+        owner = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        number, count, origin, same = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+        at = np.searchsorted(self.words.text, owner) + number
+        # Not every document that holds a run looks it up, so the largest count is the right one.
+        more = count > self.count[at]
+        self.count[at[more]], self.origin[at[more]] = count[more], origin[more]
+        follows = np.zeros(len(self.count), dtype=bool)
+        follows[at] = same
+        return follows
+
+    def unknown(self) -> np.ndarray:
+        """Words between seeds that other rows share differently, and before the first and after the last seed."""
+        text, first = self.words.text, self.first
+        border = np.diff(text[first], prepend=-1, append=-1) != 0
+        held = self.count[first] > 0
+        low, high, other = first[:-1][self.open], first[1:][self.open], ~self.alike[self.open]
+        # A passage begins up to REACH words before the first seed that all its documents choose, and ends as far
+        # behind the last.  Seeds in between depend on the words outside it.
+        fewer, more = self.count[low], self.count[high]
+        low, high = (np.where(other & (fewer <= more), np.minimum(low, high - REACH), low),
+                     np.where(other & (more <= fewer), np.maximum(high, low + REACH), high))
+        head, tail = first[border[:-1] & held], first[border[1:] & held]
+        owner = np.concatenate([text[first[:-1][self.open]], text[head], text[tail]])
+        begin, end = np.searchsorted(text, owner), np.searchsorted(text, owner, side="right")
+        low = np.concatenate([low, np.zeros_like(head), tail])
+        high = np.concatenate([high, head, np.full_like(tail, len(text))])
+        change = np.zeros(len(text) + 1, dtype=np.int64)
+        np.add.at(change, np.maximum(low, begin), 1)
+        np.add.at(change, np.minimum(high + 1, end), -1)
+        return np.cumsum(change[:-1]) > 0
+
+    def complete(self, gaps: pa.Array) -> None:
+        """Enter what was looked up between seeds, and what needed no look."""
+        low, high = self.first[:-1][self.settled], self.first[1:][self.settled]
+        size = high - low
+        at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        self.count[at], self.origin[at] = np.repeat(self.count[low], size), np.repeat(self.origin[low], size)
+        self._add(gaps)
+
+
+def _gap_rows(rows: DataFrame) -> DataFrame:
+    """The runs of words that seeds (``shared``) leave open."""
     def work(block: pa.RecordBatch) -> dict:
         words = _words(block.column(1))
-        at, _ = _places(block.column(2), words)
-        change = np.zeros(len(words.text) + 1, dtype=np.int64)
-        np.add.at(change, np.maximum(at - REACH + 1, np.searchsorted(words.text, words.text[at])), 1)
-        np.add.at(change, np.minimum(at + REACH, np.searchsorted(words.text, words.text[at], side="right")), -1)
         first, value = windows(words, GRAM)
-        near = np.cumsum(change)[first] > 0
-        return _gram_rows(block, words, first[near], value[near])
+        near = _Sharing(words, block.column(2)).unknown()[first]
+        return _gram_rows(block, words, first[near], value[near], np.zeros(int(near.sum()), dtype=np.uint64))
 
     return map_text(rows.select("row", "text", "shared"), _GRAMS, work)
 
 
-def _shared(found: DataFrame, *columns: Column) -> DataFrame:
-    """For each row, the place of its grams that other rows hold too, with ``columns`` of ``low``, ``high`` and ``count``."""
-    # Written first, so that adaptive execution can split the join where a gram stands in very many documents.
-    repeated = keep(found.groupBy("gram").agg(F.min("row").alias("low"), F.max("row").alias("high"),
-                                              F.count(F.lit(1)).alias("count"))
-                    .where("low != high").select("gram", *columns), "passages")
-    return (found.join(repeated, "gram").groupBy("row")
-            .agg(F.collect_list(F.struct("number", *repeated.columns[1:])).alias("shared")))
-
-
 def pieces(words: Words, count: np.ndarray, origin: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First word of each paragraph and the word after its last.
 
@@ -133,14 +196,13 @@ def pieces(words: Words, count: np.ndarray, origin: np.ndarray, least_words: int
 
 
 def _paragraphs(rows: DataFrame, least_words: int) -> DataFrame:
-    """Paragraphs in runs of at least ``least_words`` repeated words (``shared``), with their text."""
+    """Paragraphs in runs of at least ``least_words`` repeated words (``shared`` and ``gaps``), with their text."""
     def work(block: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(block.column(2))
         words = _words(block.column(2))
-        at, (times, source) = _places(block.column(3), words)
-        count, origin = np.zeros((2, len(words.text)), dtype=np.int64)
-        count[at], origin[at] = times, source
-        begin, end = pieces(words, count, origin, least_words)
+        known = _Sharing(words, block.column(3))
+        known.complete(block.column(4))
+        begin, end = pieces(words, known.count, known.origin, least_words)
         text = words.text[begin]
         starts, ends = words.start[begin], words.end[end - 1]
         whole = data.tobytes()
@@ -151,21 +213,24 @@ def _paragraphs(rows: DataFrame, least_words: int) -> DataFrame:
     schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["doc_id"], T.StructField("begin", T.LongType()),
                            T.StructField("size", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("text", T.StringType())])
-    return map_text(rows.select("row", "doc_id", "text", "shared"), schema, work)
+    return map_text(rows.select("row", "doc_id", "text", "shared", "gaps"), schema, work)
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, stored: bool = False) -> DataFrame:
     """One row for each passage of ``docs`` (``doc_id``, ``text``) that repeats an earlier one.
 
     ``begin`` and ``size`` say which bytes of the text to remove, ``n_words``
     how many words they hold, and ``first_doc_id`` where the passage stays: in
     the document with the smallest id, null last.  Documents without such a
-    passage have no row, nor have null and empty texts.
+    passage have no row, nor have null and empty texts.  Repeated rows are
+    documents of their own, of which the first keeps its passages.  ``stored``
+    says that ``docs`` is read from files, which saves a copy of them.
     """
-    rows = keep(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "passages")
-    near = _near_rows(rows.join(_shared(_seed_rows(rows)), "row"))
-    sources = _shared(keep(near, "passages"), F.col("count"), F.xxhash64("low", "high").alias("origin"))
-    paragraphs = keep(_paragraphs(rows.join(sources, "row"), least_words)
+    rows = numbered(docs.select("doc_id", "text"), "passages", stored).select("row", "document.*")
+    shared = keep(_shared(_seed_rows(rows)), "passages")
+    gaps = _shared(keep(_gap_rows(rows.join(shared, "row")), "passages")).withColumnRenamed("shared", "gaps")
+    known = shared.join(gaps, "row", "left")
+    paragraphs = keep(_paragraphs(rows.join(known, "row"), least_words)
                       .withColumn("paragraph", F.monotonically_increasing_id()), "passages")
     classes = similar_texts(paragraphs.select(F.col("paragraph").alias("row"), "text"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "begin")

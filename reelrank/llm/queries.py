@@ -63,7 +63,7 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 30 words or more that repeat one of an earlier document."""
-    return passages.repeated_passages(read(spark, root, "documents"))
+    return passages.repeated_passages(read(spark, root, "documents"), stored=True)
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
