@@ -34,7 +34,8 @@ GRAM = 8
 REACH = 16
 
 _GRAMS = T.StructType([T.StructField("row", T.LongType()), T.StructField("number", T.IntegerType()),
-                       T.StructField("gram", T.LongType()), T.StructField("next", T.LongType())])
+                       T.StructField("gram", T.LongType()), T.StructField("next", T.IntegerType()),
+                       T.StructField("new", T.BooleanType())])
 
 
 def _words(texts: pa.Array) -> Words:
@@ -44,8 +45,11 @@ def _words(texts: pa.Array) -> Words:
 
 def _gram_rows(block: pa.RecordBatch, words: Words, first: np.ndarray, value: np.ndarray, after: np.ndarray) -> dict:
     text = words.text[first]
+    order = np.lexsort((first, value, text))
+    new = np.ones(len(first), dtype=bool)
+    new[order[1:]] = (np.diff(text[order]) != 0) | (np.diff(value[order]) != 0)
     return {"row": block.column(0).take(pa.array(text)), "number": first - np.searchsorted(words.text, text),
-            "gram": value.view(np.int64), "next": after.view(np.int64)}
+            "gram": value.view(np.int64), "next": after.astype(np.uint32).view(np.int32), "new": new}
 
 
 def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -81,20 +85,20 @@ def _seed_rows(rows: DataFrame) -> DataFrame:
 def _shared(found: DataFrame) -> DataFrame:
     """For each row, the places of its grams that other rows hold too.
 
-    ``count`` and ``origin`` say how often a gram occurs and in which rows,
+    ``count`` and ``origin`` say how many rows hold a gram and which,
     ``same`` whether the same words follow it everywhere.
     """
+    # Short digests will do, as they only decide where to look closer.
     # Written first, so that adaptive execution can split the join where a gram stands in very many documents.
     repeated = keep(found.groupBy("gram").agg(
-        F.min("row").alias("low"), F.max("row").alias("high"), F.count(F.lit(1)).alias("count"),
-        F.bit_xor(F.xxhash64("row")).alias("origin"), (F.min("next") == F.max("next")).alias("same"))
-        .where("low != high").drop("low", "high"), "passages")
-    return (found.drop("next").join(repeated, "gram").groupBy("row")
+        F.count_if("new").alias("count"), F.bit_xor(F.when(F.col("new"), F.hash("row"))).alias("origin"),
+        (F.min("next") == F.max("next")).alias("same")).where("count > 1"), "passages")
+    return (found.drop("next", "new").join(repeated, "gram").groupBy("row")
             .agg(F.collect_list(F.struct("number", "count", "origin", "same")).alias("shared")))
 
 
 class _Sharing:
-    """What is known of each word's run of ``GRAM`` words: how often it occurs, and in which rows."""
+    """What is known of each word's run of ``GRAM`` words: how many rows hold it, and which."""
 
     def __init__(self, words: Words, shared: pa.Array):
         self.words = words
@@ -164,8 +168,8 @@ def _gap_rows(rows: DataFrame) -> DataFrame:
 def pieces(words: Words, count: np.ndarray, origin: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First word of each paragraph and the word after its last.
 
-    ``count`` says how often the run of words that starts at a word occurs, 0
-    if in no other document, and ``origin`` in which documents.
+    ``count`` says how many documents hold the run of words that starts at a
+    word, 0 if no other one does, and ``origin`` which.
     """
     n = len(count)
     held = np.concatenate([count > 0, np.zeros(GRAM, dtype=bool)]).astype(np.int64)
