@@ -31,7 +31,7 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
