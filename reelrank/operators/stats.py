@@ -125,20 +125,20 @@ RATING_HISTOGRAM_SQL = _D + """
 SELECT rating, count(*) AS n FROM d GROUP BY rating"""
 
 
-def _sparsity_of(table: str) -> str:
+def _sparsity_of(table: str, empty_mb: str = "NULL") -> str:
     return f"""
 SELECT n_ratings, n_users, n_movies,
        CASE WHEN n_users * n_movies > 0
             THEN 1 - n_ratings::DOUBLE / (n_users::DOUBLE * n_movies::DOUBLE) END AS sparsity,
        CASE WHEN n_users * n_movies > 0
-            THEN n_users::DOUBLE * n_movies::DOUBLE * 8.0 / 1e6 END AS dense_mb
+            THEN n_users::DOUBLE * n_movies::DOUBLE * 8.0 / 1e6 ELSE {empty_mb} END AS dense_mb
 FROM (SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
              count(DISTINCT movie_id) AS n_movies FROM {table}) AS c"""
 
 
 SUBSET_SPARSITY_SQL = "WITH " + ACTIVE_SUBSET_CTE + _sparsity_of("s")
 
-RATINGS_PROFILE_SQL = _D + _sparsity_of("d")
+RATINGS_PROFILE_SQL = _D + _sparsity_of("d", empty_mb="0")
 
 DATASET_PROFILE_SQL = "WITH " + ACTIVE_SUBSET_CTE + """
 SELECT 'raw' AS stage, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,

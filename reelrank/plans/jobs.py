@@ -104,7 +104,8 @@ def explore_ratings_profile(spark: SparkSession, root: str, out_dir: str) -> Dat
         most_rated(d, movies).write.mode("errorifexists").parquet(_out(out_dir, "most_rated"))
         recommend.popularity_recommend(d, movies).write.mode("errorifexists").parquet(
             _out(out_dir, "popularity"))
-        stats.sparsity(d).write.mode("errorifexists").parquet(_out(out_dir, "profile"))
+        # An empty table takes no room.
+        stats.sparsity(d).na.fill(0.0, ["dense_mb"]).write.mode("errorifexists").parquet(_out(out_dir, "profile"))
     finally:
         d.unpersist()
     return spark.read.parquet(_out(out_dir, "profile"))

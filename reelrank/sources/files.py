@@ -76,8 +76,11 @@ def read_csv_header(spark: SparkSession, path: str, schema=schemas.MOVIES) -> Da
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV ratings export with the canonical four columns."""
-    return (_csv_reader(spark).option("nanValue", "NaN")
+    """Header CSV ratings export with the canonical four columns.
+
+    Numbers hold no line breaks, so a large file is split over many tasks.
+    """
+    return (_csv_reader(spark).option("multiLine", "false").option("nanValue", "NaN")
             .schema(schemas.RATINGS).csv(path))
 
 
