@@ -2,7 +2,8 @@
 
 A spaced seed is a mask over consecutive words whose zeros are ignored, so a
 replaced word under a zero does not change the hash.  The masks below are
-chosen so that any 13 words with up to 3 replaced still match one of them.
+chosen so that any 13 words with up to 3 replaced still match one of them,
+and shorter items with as large a share; items under 6 words match whole.
 Seeds shared by a document and a benchmark item put both on one diagonal,
 and the words around it are then compared one by one.
 """
@@ -19,26 +20,39 @@ from reelrank.llm.bits import mask_table
 from reelrank.llm.frames import keep, map_text
 from reelrank.llm.words import Words, mix, normal_words
 
-MASKS = ("111011", "111000101", "101101001")
+# Each mask with the fewest and most words of the items that it is for.
+MASKS = [("111011", 11, np.inf), ("111000101", 11, np.inf), ("101101001", 11, np.inf),
+         ("10111", 6, 10), ("111001", 6, 10),
+         ("11111", 5, 5), ("1111", 4, 4), ("111", 3, 3), ("11", 2, 2), ("1", 1, 1)]
 STRETCH = 13
+SHORTEST_EDITED = 6  # items of fewer words have to be there unchanged
 MOST_REPLACED = 3
 REACH = STRETCH  # words kept on either side of the seeds of a run
 FILTER_SLOTS = 1 << 19  # of 63 bits each
 _FILTER_BITS = 63
 
 
-def seed_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every seed of every mask, by first word."""
-    firsts, hashes = [], []
-    for number, mask in enumerate(MASKS):
+def seed_hashes(words: Words, sizes: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every seed, by first word.
+
+    With ``sizes``, texts are searched by the masks for items of these sizes;
+    else they are items themselves, each with the masks for its own size.
+    """
+    firsts, hashes, counts = [], [], words.counts()
+    for mask, fewest, most in MASKS:
+        fits = lambda size: (size >= fewest) & (size <= most)
+        if sizes is not None and not any(map(fits, sizes)):
+            continue
         n = len(words.hash) - len(mask) + 1
         if n <= 0:
             continue
-        total = np.full(n, number + 1, dtype=np.uint64)
+        total = np.full(n, int(mask, 2), dtype=np.uint64)
         for j, used in enumerate(mask):
             if used == "1":
                 total = mix(total) + words.hash[j:j + n]
         first = np.flatnonzero(words.text[:n] == words.text[len(mask) - 1:])
+        if sizes is None:
+            first = first[fits(counts)[words.text[first]]]
         firsts.append(first)
         hashes.append(mix(total[first]))
     if not firsts:
@@ -76,8 +90,8 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     return map_text(benchmark.select("item_id", "text"), schema, work)
 
 
-def seed_runs(docs: DataFrame, filter_masks: np.ndarray) -> DataFrame:
-    """Runs of neighbouring seeds that pass the filter, with the words around them.
+def seed_runs(docs: DataFrame, filter_masks: np.ndarray, sizes: list[int]) -> DataFrame:
+    """Runs of neighbouring seeds for items of ``sizes`` that pass the filter, with the words around them.
 
     A run has the key of its text, its first word ``begin``, the hashes of its
     ``words``, and its ``seeds`` with their ``places`` in ``words``.
@@ -90,7 +104,7 @@ def seed_runs(docs: DataFrame, filter_masks: np.ndarray) -> DataFrame:
 
     def work(block: pa.RecordBatch) -> dict:
         words = normal_words(block.column(3))
-        first, value = seed_hashes(words)
+        first, value = seed_hashes(words, sizes)
         slot, bit = _filter_place(value)
         hit = (held.value[slot] >> bit) & 1 == 1
         first, value = first[hit], value[hit]
@@ -100,7 +114,7 @@ def seed_runs(docs: DataFrame, filter_masks: np.ndarray) -> DataFrame:
         text = words.text[first[cut[:-1]]]
         begin = np.concatenate([[0], np.cumsum(words.counts())])
         low = np.maximum(first[cut[:-1]] - REACH, begin[text])
-        high = np.minimum(first[cut[1:] - 1] + max(map(len, MASKS)) + REACH, begin[text + 1])
+        high = np.minimum(first[cut[1:] - 1] + max(len(mask) for mask, *_ in MASKS) + REACH, begin[text + 1])
         each = high - low
         at = np.concatenate([[0], np.cumsum(each)])
         inside = np.arange(at[-1]) - np.repeat(at[:-1] - low, each)
@@ -120,8 +134,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item in the document (negative if its beginning is missing),
     ``item_size`` and ``equal_words``.  A passage counts if 13 words in a row
     agree in all but 3; an item of fewer words has to be there whole, but for
-    as large a share of replaced words.  Items too short for a seed (under 6
-    words) are not looked for.  Null or empty texts have no leaks.
+    as large a share of replaced words, and one of under 6 words unchanged.
+    Null or empty texts have no leaks; equal texts share their rows.  Texts of
+    any length are searched whole.
     """
     items = keep(benchmark_seeds(benchmark), "decontamination")
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
@@ -133,7 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(np.int64(1) << bit)], ["slot", "mask"])
 
     masks = mask_table(seeds.select("seed").mapInArrow(mark, "slot long, mask long"), FILTER_SLOTS)
-    runs = keep(seed_runs(docs, masks), "decontamination")
+    longest = max(fewest for _, fewest, _ in MASKS)  # no larger sizes need telling apart
+    sizes = items.select(F.least(F.size("item_words"), F.lit(longest)).alias("size")).distinct()
+    runs = keep(seed_runs(docs, masks, [row["size"] for row in sizes.collect()]), "decontamination")
     run = ["_key1", "_key2", "_key3", "begin"]
     aligned = (runs.select(*run, F.explode(F.arrays_zip("seeds", "places")).alias("s"))
                .select(*run, F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
@@ -150,7 +167,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                   "i -> aggregate(slice(agree, i + 1, stretch), 0, (a, b) -> a + b)))")
     return (aligned.join(runs.select(*run, "words"), run).join(items.select("item_id", "item_words"), "item_id")
             .withColumns({"agree": agree, "stretch": stretch})
-            .where((F.col("shift") < F.size("words")) & (best * STRETCH >= F.col("stretch") * (STRETCH - MOST_REPLACED)))
+            .where((F.col("shift") < F.size("words")) & (best * STRETCH >= F.col("stretch") * (STRETCH - MOST_REPLACED))
+                   & ((best == F.col("stretch")) | (F.col("stretch") >= SHORTEST_EDITED)))
             .select("_key1", "_key2", "_key3", "item_id", (F.col("begin") + F.col("shift")).alias("first_word"),
                     F.size("item_words").alias("item_size"),
                     F.aggregate("agree", F.lit(0), lambda a, b: a + b).alias("equal_words"))
@@ -158,9 +176,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .agg(F.max("equal_words").alias("equal_words")))
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    leaks = find_leaks(docs, benchmark).select("_key1", "_key2", "_key3").distinct()
+def clean_documents(docs: DataFrame, benchmark: DataFrame, fewest_words: int = SHORTEST_EDITED) -> DataFrame:
+    """The documents without any benchmark passage, with all their columns.
+
+    Items under ``fewest_words`` words remove nothing: documents hold such short phrases by chance.
+    """
+    leaks = (find_leaks(docs, benchmark).where(F.col("item_size") >= fewest_words)
+             .select("_key1", "_key2", "_key3").distinct())
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), *text_key())
     match = [whole[key].eqNullSafe(leaks[key]) for key in ("_key1", "_key2", "_key3")]
     return whole.join(leaks, match, "left_anti").select("document.*")

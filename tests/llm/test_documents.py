@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -205,6 +206,25 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, empty):
     assert decontamination.clean_documents(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_benchmark_items_of_every_size_are_found_wherever_words_were_replaced(spark):
+    items = {size: [f"w{size}x{i}" for i in range(size)] for size in range(1, 15)}  # invented words
+    rows, expected = [], set()
+    for size, item in items.items():
+        allowed = 0 if size < 6 else min(size, 13) - -(-10 * min(size, 13) // 13)
+        for replaced in range(allowed + 1 + (size < 13)):
+            for places in itertools.combinations(range(size), replaced):
+                text = ["before"] * (len(rows) % 3) + ["new" if i in places else w for i, w in enumerate(item)] + ["after"]
+                if replaced <= allowed:
+                    expected.add((len(rows), size))
+                rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(size, " ".join(item)) for size, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_passages(docs, bench).collect()}
+    assert found == expected
+    kept = {r.doc_id for r in decontamination.clean_documents(docs, bench).collect()}
+    assert kept == {i for i, _ in rows} - {i for i, size in expected if size >= 6}
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, empty):
     rng = random.Random(2)
     letters = {"aa": "aeiklmnv", "bb": "ouprstzg"}  # two invented languages
