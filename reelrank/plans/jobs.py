@@ -324,15 +324,10 @@ def baseline_report(spark: SparkSession, root: str, out_dir: str, seed: int = 42
 
 
 def merge_new_ratings(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the versioned pair-keyed table in ``table_dir``:
-    the merged table becomes the newest version and is returned."""
-    from reelrank import schemas
-    from reelrank.operators.upsert import merge_ratings
-    from reelrank.sources import versioned
-    schema = schemas.RATINGS.simpleString()[len("struct<"):-1].replace(":", " ")
-    existing = versioned.read_latest(spark, table_dir, schema)
-    version = versioned.write_next(merge_ratings(existing, batch), table_dir)
-    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={version}")
+    """Upsert ``batch`` into the bucketed pair-keyed table in ``table_dir`` and return the table."""
+    from reelrank.sources.buckets import merge_batch, read_buckets
+    merge_batch(spark, table_dir, batch)
+    return read_buckets(spark, table_dir)
 
 
 # Equivalent SQL (DuckDB) of the served answers: routed lists with poster URLs.

@@ -1,6 +1,6 @@
 """Streaming ingest of the ratings feed into a pair-keyed table.
 
-Each micro-batch of usable rows is merged into the table as its next version:
+Each micro-batch of usable rows is merged into the buckets it touches:
 per (user_id, movie_id) the row with the greatest timestamp stays, then the
 greatest rating.  Merging the same rows again changes nothing, so arrival
 order, late rows, repeats and replayed batches do not matter, and the source
@@ -19,13 +19,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelrank import schemas
 from reelrank.operators import cleaning, recommend, stats, subset
-from reelrank.operators.upsert import merge_ratings
-from reelrank.sources import versioned
+from reelrank.sources import buckets
 
 
 @dataclass
 class IngestPaths:
-    """Folders of one ingest: table versions, quarantine and the two checkpoints."""
+    """Folders of one ingest: bucketed table, quarantine and the two checkpoints."""
 
     root: str
 
@@ -50,12 +49,15 @@ def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def run_ingest(spark: SparkSession, source: str, paths: IngestPaths,
-               max_files_per_trigger: int | None = None) -> None:
-    """Process every file available in ``source`` and stop (restartable)."""
+               max_files_per_trigger: int | None = None, n_buckets: int = buckets.BUCKETS) -> None:
+    """Process every file available in ``source`` and stop (restartable).
+
+    ``n_buckets`` is for a table that this run creates.
+    """
     feed = ratings_stream(spark, source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_next(merge_ratings(read_table(spark, paths), batch), paths.table)
+        buckets.merge_batch(spark, paths.table, batch, n_buckets)
 
     bad = feed.select(*cleaning.RATING_COLUMNS, cleaning.invalid_reason().alias("reason")).where(
         F.col("reason").isNotNull())
@@ -71,7 +73,7 @@ def run_ingest(spark: SparkSession, source: str, paths: IngestPaths,
 
 def read_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The pair-keyed table: the latest valid rating of every pair."""
-    return versioned.read_latest(spark, paths.table, schemas.RATINGS)
+    return buckets.read_buckets(spark, paths.table)
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:

@@ -59,8 +59,8 @@ def test_views_replace_re_rates_across_restarts(spark, scratch):
     _write_batch(spark, first, src, "part1")
     paths = ingest.IngestPaths(scratch + "/ingest")
     ingest.run_ingest(spark, src + "/*", paths)
-    # An interrupted write of the next version is passed over.
-    os.makedirs(paths.table + "/version=1")
+    # An interrupted write of the next manifest is passed over.
+    os.makedirs(paths.table + "/manifest/version=1")
     _write_batch(spark, second, src, "part2")
     ingest.run_ingest(spark, src + "/*", paths)
     ingest.run_ingest(spark, src + "/*", paths)
