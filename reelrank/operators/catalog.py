@@ -46,22 +46,22 @@ def catalog_cleanup(movies: DataFrame) -> DataFrame:
                          genre_list(F.col("genres")).alias("genre_list"))
 
 
+def genre_names(movies: DataFrame) -> DataFrame:
+    """Distinct genre names of the catalogue, without the no-genre marker."""
+    return (split_genres(movies).select("genre")
+            .where((F.col("genre") != "") & (F.col("genre") != NO_GENRES)).distinct())
+
+
 def genre_vocabulary(movies: DataFrame) -> DataFrame:
     """Distinct genre names (exact bytes) without the no-genre marker, with
     their 0-based position in ascending code-point order."""
-    names = (split_genres(movies).select("genre")
-             .where((F.col("genre") != "") & (F.col("genre") != NO_GENRES))
-             .distinct())
-    return global_rank(names, [F.col("genre")], "position").select(
+    return global_rank(genre_names(movies), [F.col("genre")], "position").select(
         "genre", F.col("position").cast("int"))
 
 
 def vocabulary_list(movies: DataFrame) -> list[str]:
     """The genre vocabulary in order; each name becomes a column or a literal."""
-    names = (split_genres(movies).select("genre")
-             .where((F.col("genre") != "") & (F.col("genre") != NO_GENRES))
-             .distinct().collect())
-    return sorted((r["genre"] for r in names), key=lambda g: g.encode("utf-8"))
+    return sorted((r["genre"] for r in genre_names(movies).collect()), key=lambda g: g.encode("utf-8"))
 
 
 def genre_matrix(movies: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:

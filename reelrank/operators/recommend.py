@@ -234,11 +234,11 @@ def list_depth(requests: DataFrame, default_n: int = DEFAULT_N) -> int:
     return int(deepest or default_n)
 
 
-def answer_requests(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
-                    model: FactorModel, depth: int, k: int = NUM_FACTORS,
-                    stats: DataFrame | None = None) -> DataFrame:
-    """Lists for routed requests: (request_id, user_id, method, genres_used,
-    rank, movie_id, title, predicted_rating).  Each user, genre selection
+def ranked_answers(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
+                   model: FactorModel, depth: int, k: int = NUM_FACTORS,
+                   stats: DataFrame | None = None) -> DataFrame:
+    """Lists for routed requests before titles are attached: (request_id, user_id,
+    method, genres_used, rank, movie_id, predicted_rating).  Each user, genre selection
     and the popularity list is ranked once at ``depth`` and cut per request.
     The per-movie statistics feed all three routes, so they are computed
     once and checkpointed (one row per movie), unless the caller has them."""
@@ -265,8 +265,14 @@ def answer_requests(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
                 .select("request_id", "user_id", "method",
                         F.lit(None).cast("array<string>").alias("genres_used"),
                         "rank", "movie_id", F.col("mean_rating").alias("predicted_rating")))
-    rows = pers_rows.unionByName(genre_rows).unionByName(pop_rows)
-    return with_titles(rows, movies).select(
+    return pers_rows.unionByName(genre_rows).unionByName(pop_rows)
+
+
+def answer_requests(routed: DataFrame, ratings: DataFrame, movies: DataFrame,
+                    model: FactorModel, depth: int, k: int = NUM_FACTORS,
+                    stats: DataFrame | None = None) -> DataFrame:
+    """The ranked answers with titles; movies missing from the catalogue drop out."""
+    return with_titles(ranked_answers(routed, ratings, movies, model, depth, k, stats), movies).select(
         "request_id", "user_id", "method", "genres_used", "rank", "movie_id", "title",
         "predicted_rating")
 

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import (backtest, catalog, cleaning, factorization, fold_in, neighbours, ranking, recommend,
+from reelrank.operators import (audit, backtest, catalog, cleaning, factorization, fold_in, neighbours, ranking, recommend,
                                 stats, subset, tuning)
 from reelrank.operators.evaluation import baseline_predict, compare_models, rmse, score_pairs
 from reelrank.operators.identity import pseudonymize_users
@@ -262,6 +262,19 @@ def recommend_all_users(spark: SparkSession, root: str, out_dir: str) -> DataFra
     return spark.read.parquet(_out(out_dir, "recommendations"))
 
 
+def explain_recommendations(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write every user's personalised list and give the reason for each movie in it."""
+    d, movies, model = shared_clean_ratings(spark, root), tables.movies(spark, root), saved_model(spark, root)
+    lists = write_once(recommend.recommend_all_users(d, movies, model), _out(out_dir, "lists"))
+    return audit.explain_lists(lists, d, movies, model)
+
+
+def recommendation_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How the personalised lists of all users spread over the catalogue."""
+    d, movies, model = shared_clean_ratings(spark, root), tables.movies(spark, root), saved_model(spark, root)
+    return audit.exposure(recommend.recommend_all_users(d, movies, model), d, movies, model)
+
+
 def quarantine(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the clean interaction table and, beside it, the quarantined rows."""
     raw = tables.ratings(spark, root)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import (backtest, catalog, cleaning, evaluation, factorization, identity, pivot, ranking,
+from reelrank.operators import (audit, backtest, catalog, cleaning, evaluation, factorization, identity, pivot, ranking,
                                 recommend, stats, subset)
 from reelrank.operators.posters import poster_match as match_posters
 from reelrank.plans import jobs
@@ -423,6 +423,24 @@ def similar_movies(spark: SparkSession, root: str) -> DataFrame:
     return jobs.similar_movies(spark, root)
 
 
+# Audits ---------------------------------------------------------------------
+
+def explain_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Every movie of every personalised list with the liked movie that is most similar to it."""
+    return jobs.explain_recommendations(spark, root, new_work_dir(spark, "explain_recommendations"))
+
+
+def recommendation_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """In how many lists each catalogue movie stands, and in how many it could."""
+    return jobs.recommendation_exposure(spark, root)
+
+
+def unfilled_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged requests that got fewer movies than they asked for, with what explains it."""
+    return audit.unfilled_requests(tables.rec_requests(spark, root), _shared_d(spark, root),
+                                   tables.movies(spark, root), jobs.saved_model(spark, root))
+
+
 # Streaming ------------------------------------------------------------------
 
 def _ingested(spark: SparkSession, root: str, name: str) -> ingest.IngestPaths:
