@@ -258,8 +258,7 @@ def pseudonymize(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -
 def recommend_all_users(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     d = shared_clean_ratings(spark, root)
     lists = recommend.recommend_all_users(d, tables.movies(spark, root), saved_model(spark, root))
-    lists.write.mode("errorifexists").parquet(_out(out_dir, "recommendations"))
-    return spark.read.parquet(_out(out_dir, "recommendations"))
+    return write_once(lists, _out(out_dir, "recommendations"))
 
 
 def explain_recommendations(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -329,10 +328,8 @@ def baseline_report(spark: SparkSession, root: str, out_dir: str, seed: int = 42
     split = ranking.train_test_split(s, 0.8, seed)
     split = write_once(split, _out(out_dir, "split"))
     preds = baseline_predict(split.where("is_train"), split.where(~F.col("is_train")))
-    preds.write.mode("errorifexists").parquet(_out(out_dir, "baseline"))
-    preds = spark.read.parquet(_out(out_dir, "baseline"))
-    rmse(preds, "baseline_prediction").write.mode("errorifexists").parquet(
-        _out(out_dir, "baseline_rmse"))
+    preds = write_once(preds, _out(out_dir, "baseline"))
+    write_once(rmse(preds, "baseline_prediction"), _out(out_dir, "baseline_rmse"))
     return preds
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from reelrank.operators import factorization
 from reelrank.plans import jobs
 from reelrank.plans.jobs import TrainParams
@@ -41,3 +43,10 @@ def test_training_job_starts_again_in_its_folder(spark, data_root, scratch):
                                                      TrainParams(steps=steps))
     first = sorted(map(str, run(2).collect()))
     assert first == sorted(map(str, run(2).collect()))
+
+
+@pytest.mark.parametrize("job", [jobs.recommend_all_users, jobs.baseline_report])
+def test_report_jobs_start_again_in_their_folder(spark, data_root, scratch, job):
+    run = lambda: sorted(map(str, job(spark, data_root + "/sf0.01", scratch + "/job").collect()))
+    first = run()
+    assert first and first == run()
