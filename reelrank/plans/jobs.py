@@ -10,8 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import (audit, backtest, catalog, cleaning, factorization, fold_in, neighbours, ranking, recommend,
-                                stats, subset, tuning)
+from reelrank.operators import (audit, backtest, catalog, cleaning, factorization, fold_in, hybrid, neighbours, ranking,
+                                recommend, stats, subset, tuning)
 from reelrank.operators.evaluation import baseline_predict, compare_models, rmse, score_pairs
 from reelrank.operators.identity import pseudonymize_users
 from reelrank.operators.posters import poster_match
@@ -212,6 +212,22 @@ def extend_saved_model(spark: SparkSession, root: str, out_dir: str) -> DataFram
     return new
 
 
+def train_hybrid_model(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Train a model with genre factors on every valid rating.
+
+    Under ``out_dir``, ``model`` can be loaded like any saved model and
+    ``genre_factors`` holds the genres.  Returns the rows of both.
+    """
+    d = write_once(clean_ratings(spark, root), _out(out_dir, "ratings"))
+    trained = hybrid.train_hybrid(d, tables.movies(spark, root), _out(out_dir, "state"))
+    saved = _saved_once(spark, trained.model, _out(out_dir, "model"))
+    genres = write_once(trained.genres, _out(out_dir, "genre_factors"))
+    no_mean = F.lit(None).cast("double").alias("item_mean")
+    return (saved.users.select(F.lit("user").alias("side"), F.col("user_id").cast("string").alias("id"), "factors", no_mean)
+            .union(saved.movies.select(F.lit("movie"), F.col("movie_id").cast("string"), "factors", "item_mean"))
+            .union(genres.select(F.lit("genre"), "genre", "factors", no_mean)))
+
+
 def similar_movies(spark: SparkSession, root: str, n: int = recommend.DEFAULT_N) -> DataFrame:
     """The ``n`` most similar well-supported catalogue movies of each movie of the saved model."""
     movies = saved_model(spark, root).movies

@@ -69,6 +69,11 @@ def extend_saved_model(spark: SparkSession, root: str) -> DataFrame:
     return jobs.extend_saved_model(spark, root, new_work_dir(spark, "extend_saved_model"))
 
 
+def train_hybrid_model(spark: SparkSession, root: str) -> DataFrame:
+    """Factors of users, movies and genres, so that movies with few or no ratings get personal predictions too."""
+    return jobs.train_hybrid_model(spark, root, new_work_dir(spark, "train_hybrid_model"))
+
+
 def cold_start_recommend(spark: SparkSession, root: str) -> DataFrame:
     """Answer every distinct request from the saved model for users with at least five ratings,
     else from the popularity list."""
