@@ -17,7 +17,7 @@ LAMBDA = 15.0
 
 
 def cost(ratings, genres_of, rows):
-    """J of the model in ``rows``, and the errors' targets: ratings less their movie's mean."""
+    """J of the model in ``rows``, and the ratings less their movie's mean."""
     movies = {int(r.id): np.array(r.factors) for r in rows if r.side == "movie"}
     means = {int(r.id): r.item_mean for r in rows if r.side == "movie"}
     users = {int(r.id): np.array(r.factors) for r in rows if r.side == "user"}
@@ -29,7 +29,7 @@ def cost(ratings, genres_of, rows):
     return 0.5 * errors @ errors + 0.5 * LAMBDA * norms, y
 
 
-def lowest_cost(movie, user, y, shares, passes=150):
+def lowest_cost(movie, user, y, shares, passes=110):
     """A value that no model's cost can be below, however many factors it has.
 
     ``shares`` holds the weights of a movie's own factors and its genres'.
