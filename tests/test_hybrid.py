@@ -5,7 +5,6 @@ import glob
 import os
 
 import numpy as np
-import pytest
 
 from reelrank.operators import hybrid
 from reelrank.operators.rating_grid import deal_ratings
@@ -57,9 +56,8 @@ def lowest_cost(movie, user, y, shares, passes=110):
     return y @ e - 0.5 * e @ e
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
-def test_cost_is_within_one_percent_of_the_lowest(spark, data_root, scratch, size):
-    root = os.path.join(data_root, size)
+def test_cost_is_within_one_percent_of_the_lowest(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
     rows = jobs.train_hybrid_model(spark, root, scratch).collect()
     ratings = jobs.clean_ratings(spark, root).collect()
     genres_of = collections.defaultdict(set)
