@@ -15,3 +15,13 @@ def test_all_pairs_are_not_exchanged(spark, capsys):
     got = scoring.all_pairs(users, movies)
     assert sorted(map(tuple, got.collect())) == [(1, 7), (1, 8), (2, 7), (2, 8)]
     assert "Exchange" not in _plan(got, capsys)
+
+
+def test_unrated_pairs_are_not_exchanged(spark, capsys, monkeypatch):
+    monkeypatch.setattr(scoring, "MOVIES_PER_BLOCK", 2)
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    movies = spark.createDataFrame([(7,), (8,), (9,)], "movie_id long")
+    rated = spark.createDataFrame([(1, 8), (1, 5), (3, 7)], "user_id long, movie_id long")
+    got = scoring.unrated_pairs(users, movies, rated)
+    assert sorted(map(tuple, got.collect())) == [(1, 7), (1, 9), (2, 7), (2, 8), (2, 9)]
+    assert "Exchange" not in _plan(got, capsys)
