@@ -1,6 +1,8 @@
 """Pairs of two tables are made in place: neither they nor copies of the tables are exchanged."""
 
-from reelrank.operators import scoring
+from reelrank.operators import catalog, scoring
+
+from table_shapes import MOVIES
 
 
 def _plan(df, capsys):
@@ -9,6 +11,16 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_genre_matches_are_not_exchanged(spark, capsys):
+    movies = spark.createDataFrame([(1, "One", "Drama|Comedy"), (2, "Two", "Comedy"), (3, "Three", None),
+                                    (4, "Four", "(no genres listed)"), (5, "Five", "drama")], MOVIES)
+    sets = spark.createDataFrame([(["Comedy", "Drama"],), (["Drama"],), (["Drama"],), ([],)], "genre_set array<string>")
+    got = catalog.genre_match(sets, movies)
+    assert sorted((tuple(r.genre_set), r.movie_id) for r in got.collect()) == [
+        (("Comedy", "Drama"), 1), (("Comedy", "Drama"), 2), (("Drama",), 1)]
+    assert "Exchange" not in _plan(got, capsys)
+
+
 def test_all_pairs_are_not_exchanged(spark, capsys):
     users = spark.createDataFrame([(1,), (2,)], "user_id long")
     movies = spark.createDataFrame([(7,), (8,)], "movie_id long")
