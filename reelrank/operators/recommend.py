@@ -90,16 +90,24 @@ def genre_lists(genre_sets: DataFrame, ratings: DataFrame, movies: DataFrame, n:
     Per selection: matching movies with a rating; if any reaches
     ``min_ratings`` only those are kept, else all of them (no top-up).  An
     empty selection gets the popularity list.
+
+    Movies are ranked once per genre.  The n best of a selection are among
+    the n best of its genres, so only those meet the selections.
     """
     sets = genre_sets.select("genre_set").distinct()
-    matches = genre_match(sets.where(F.size("genre_set") > 0), movies)
+    members = sets.select("genre_set", F.explode("genre_set").alias("genre"))
     per_movie = item_table if item_table is not None else item_stats(ratings)
-    stats = matches.join(per_movie, "movie_id")
-    best = stats.groupBy("genre_set").agg(F.max("num_ratings").alias("_max"))
-    kept = (stats.join(best, "genre_set")
-            .where((F.col("num_ratings") >= min_ratings) | (F.col("_max") < min_ratings)))
+    matches = genre_match(members.select(F.array("genre").alias("genre_set")).distinct(), movies)
+    by_genre = Window.partitionBy("genre", "supported").orderBy(*_by_mean())
+    best = (matches.join(per_movie, "movie_id")
+            .select(F.col("genre_set")[0].alias("genre"), "movie_id", "mean_rating", "num_ratings",
+                    (F.col("num_ratings") >= min_ratings).alias("supported"))
+            .withColumn("_pos", F.row_number().over(by_genre)).where(F.col("_pos") <= n))
+    found = (members.join(best, "genre").drop("genre", "_pos").distinct()
+             .withColumn("_any", F.max("supported").over(Window.partitionBy("genre_set")))
+             .where(F.col("supported") == F.col("_any")))
     w = Window.partitionBy("genre_set").orderBy(*_by_mean())
-    ranked = (kept.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = (found.withColumn("rank", F.row_number().over(w).cast("int"))
               .where(F.col("rank") <= n)
               .select("genre_set", "rank", "movie_id", "mean_rating", "num_ratings"))
     empty = sets.where(F.size("genre_set") == 0).select(

@@ -71,3 +71,15 @@ def test_popularity_excluding_rated(spark):
     got = [r.movie_id for r in recommend.popularity_excluding(d, movies, n=3).where("user_id = 1")
            .orderBy("rank").collect()]
     assert 8 not in got and 7 not in got and len(got) == 3
+
+
+def test_genre_lists_match_single_genres_only(spark, monkeypatch):
+    seen = []
+    match = recommend.genre_match
+    monkeypatch.setattr(recommend, "genre_match", lambda sets, movies: seen.extend(sets.collect()) or match(sets, movies))
+    d = _ratings(spark, {1: (50, 3.0), 2: (10, 5.0), 3: (60, 4.0)})
+    movies = spark.createDataFrame([(1, "One", "Drama"), (2, "Two", "Comedy"), (3, "Three", "Comedy|Drama")], MOVIES)
+    sets = spark.createDataFrame([(["Comedy", "Drama"],), (["Comedy"],)], "genre_set array<string>")
+    got = sorted((tuple(r.genre_set), r.rank, r.movie_id) for r in recommend.genre_lists(sets, d, movies, 2).collect())
+    assert got == [(("Comedy",), 1, 3), (("Comedy", "Drama"), 1, 3), (("Comedy", "Drama"), 2, 1)]
+    assert sorted(r.genre_set for r in seen) == [["Comedy"], ["Drama"]]
