@@ -47,3 +47,9 @@ def test_canonical_columns_reads_epoch_as_utc(spark):
     out = cleaning.canonical_columns(df)
     assert out.columns == ["user_id", "item_id", "rating", "ts"]
     assert [str(r.ts) for r in out.collect()] == ["1970-01-01 00:00:00", "2023-11-14 22:13:20"]
+
+
+def test_tasks_of_the_interaction_table_follow_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id AS user_id", "id AS movie_id", "1.0D AS rating", "id AS timestamp")
+    assert cleaning.interaction_table(rows).rdd.getNumPartitions() == 20
