@@ -170,3 +170,10 @@ def test_block_solver_refuses_a_model_that_the_driver_cannot_hold(spark, scratch
 def test_training_without_ratings(spark, scratch):
     result = fz.train(_random_problem(spark).limit(0), scratch + "/none", k=2, steps=2)
     assert result.history == [0.0, 0.0] and fz.factor_rows(result).count() == 0
+
+
+def test_training_uses_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert fz.training_partitions(spark, 10) == 1
+    assert fz.training_partitions(spark, 900_000) == min(cores, 14)
+    assert fz.training_partitions(spark, 50_000_000) == max(cores, 50)
