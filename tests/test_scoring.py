@@ -51,3 +51,20 @@ def test_best_movies_are_the_same_in_any_blocks(spark, monkeypatch):
         monkeypatch.setattr(scoring, "MOVIES_PER_BLOCK", size)
         got = scoring.best_movies(users, users, movies, pairs, k=2, n=4).collect()
         assert sorted(map(tuple, got)) == want
+
+
+def test_users_meet_only_blocks_that_can_improve_their_lists(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "MOVIES_PER_BLOCK", 10)
+    met, meet = [], scoring._met
+    monkeypatch.setattr(scoring, "_met", lambda people, *rest: met.append(people.count()) or meet(people, *rest))
+    # The means lie further apart than the factors can make up for.
+    movies = spark.createDataFrame([(m, float(m), [0.1 * (-1) ** m, 0.2]) for m in range(80)],
+                                   "movie_id long, item_mean double, factors array<double>")
+    users = spark.createDataFrame([(u, [0.1 * u, 0.3]) for u in range(6)], "user_id long, factors array<double>")
+    # User 0 has rated the best movies of all, so theirs stand further down.
+    rated = spark.createDataFrame([(0, m) for m in range(40, 80)], "user_id long, movie_id long")
+    got = scoring.best_movies(users, users, movies, rated, k=2, n=2).collect()
+    assert {(r.user_id, r.rank): r.movie_id for r in got} == {
+        (u, rank): (40 if u == 0 else 80) - rank for u in range(6) for rank in (1, 2)}
+    blocks = 8
+    assert met[0] == 6 and sum(met) < 6 + 6 + blocks
