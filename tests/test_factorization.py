@@ -177,3 +177,16 @@ def test_training_uses_all_cores(spark):
     assert fz.training_partitions(spark, 10) == 1
     assert fz.training_partitions(spark, 900_000) == min(cores, 14)
     assert fz.training_partitions(spark, 50_000_000) == max(cores, 50)
+
+
+def test_a_block_returns_sums_of_its_own_users_only():
+    rng = np.random.default_rng(3)
+    x, t = rng.normal(size=(4, 2)), rng.normal(size=(1000, 2))
+    user, movie, value = np.array([7, 900, 7]), np.array([3, 0, 1]), np.array([0.5, -1.0, 0.25])
+    block = fz.rating_block(user, movie, value)
+    gx, gt, sse = fz.block_gradients(block, x, t)
+    e = (x[movie] * t[user]).sum(axis=1) - value
+    assert block[0].tolist() == [7, 900] and gt.shape == (2, 2)
+    assert gt == pytest.approx(np.array([e[0] * x[3] + e[2] * x[1], e[1] * x[0]]))
+    assert gx == pytest.approx(np.array([e[1] * t[900], e[2] * t[7], [0, 0], e[0] * t[7]])) and sse == pytest.approx(e @ e)
+    assert fz.merge_depth(12, x.nbytes) == 1 and fz.merge_depth(12, fz.MAX_MODEL_BYTES) == 2
