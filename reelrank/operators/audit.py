@@ -2,24 +2,62 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.hashing import hash_order
 from reelrank.functions.vectors import element
 from reelrank.operators import recommend
 from reelrank.operators.catalog import genre_names
+from reelrank.operators.rating_grid import matrix
 from reelrank.operators.stats import with_movie_columns
 from reelrank.session import checkpoint_root
 from reelrank.sources.model_store import FactorModel
 
 LIKED_RATING = 4.0
-
-
-def _distance(a: str, b: str, k: int) -> Column:
-    gaps = [element(F.col(a), j) - element(F.col(b), j) for j in range(k)]
-    return F.sqrt(reduce(lambda x, y: x + y, [gap * gap for gap in gaps]))
+# Listed movies of the users whose reasons one group of rows settles, and pairs of movies whose distances are held at once.
+LISTED_PER_BLOCK = 1 << 15
+CHUNK_PAIRS = 1 << 16
+REASONS_SCHEMA = "user_id long, rank int, reason_movie_id long, reason_rating double, distance double"
+
+
+def _nearest_liked(listed: pa.Table, liked: pa.Table) -> pa.Table:
+    """The nearest liked movie of each user's listed movies; both tables hold the same users."""
+    listed = listed.sort_by([("user_id", "ascending"), ("rank", "ascending")])
+    liked = liked.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
+    user, rank, movie = (listed[name].to_numpy() for name in ("user_id", "rank", "movie_id"))
+    owner, other, rating = (liked[name].to_numpy() for name in ("user_id", "movie_id", "rating"))
+    found = [pa.table({"user_id": user[:0], "rank": rank[:0], "reason_movie_id": other[:0], "reason_rating": rating[:0],
+                       "distance": np.zeros(0)})]
+    if len(user) and len(owner):
+        factors, others = matrix(listed["factors"], len(user)), matrix(liked["factors"], len(owner))
+        low = np.searchsorted(owner, user)
+        n = np.searchsorted(owner, user, side="right") - low
+        ends = np.cumsum(n)
+        # Rows of one user and rank stay in one chunk.
+        first = np.flatnonzero(np.concatenate([[True], (user[1:] != user[:-1]) | (rank[1:] != rank[:-1])]))
+        first = first[np.flatnonzero(np.diff((ends - n)[first] // CHUNK_PAIRS, prepend=-1))]
+        for start, stop in zip(first, [*first[1:], len(user)]):
+            count = n[start:stop]
+            a = np.repeat(np.arange(start, stop), count)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + low[a]
+            apart = movie[a] != other[b]
+            a, b = a[apart], b[apart]
+            squares = np.zeros(len(a))
+            for j in range(factors.shape[1]):
+                squares += (factors[a, j] - others[b, j]) ** 2
+            distance = np.sqrt(squares)
+            order = np.lexsort((other[b], distance, rank[a], user[a]))
+            a, b, distance = a[order], b[order], distance[order]
+            best = np.concatenate([[True], (user[a[1:]] != user[a[:-1]]) | (rank[a[1:]] != rank[a[:-1]])])[:len(a)]
+            a, b = a[best], b[best]
+            found.append(pa.table({"user_id": user[a], "rank": rank[a], "reason_movie_id": other[b],
+                                   "reason_rating": rating[b], "distance": distance[best]}))
+    return pa.concat_tables(found)
 
 
 def explain_lists(lists: DataFrame, ratings: DataFrame, movies: DataFrame, model: FactorModel,
@@ -29,24 +67,28 @@ def explain_lists(lists: DataFrame, ratings: DataFrame, movies: DataFrame, model
     Liked movies are those the user rated ``liked_rating`` or more that have a
     title and saved factors; equally near ones go by id.  The reason is null
     where the user has none or the listed movie has no saved factors.
+
+    Users are dealt into blocks.  One task compares the listed with the liked
+    movies of a block's users, so their pairs are neither joined nor sorted as rows.
     """
     titles = movies.select("movie_id", "title")
-    factors = model.movies.where("factors is not null").select("movie_id", "factors")
+    whole = F.array(*[element(F.col("factors"), j) for j in range(k)]).alias("factors")
+    factors = model.movies.where("factors is not null").select("movie_id", whole)
     known = factors.join(titles, "movie_id", "left_semi").withColumnRenamed("factors", "liked_factors")
-    # Only users with a list matter; movies are met before that, as their table is small.
+    blocks = max(1, math.ceil(lists.count() / LISTED_PER_BLOCK))
+    block = F.pmod(hash_order(F.col("user_id")), F.lit(blocks)).alias("block")
     liked = (with_movie_columns(ratings.where(F.col("rating") >= liked_rating).select("user_id", "movie_id", "rating"), known)
              .where("liked_factors is not null")
-             .select("user_id", F.col("movie_id").alias("reason_movie_id"), "rating", "liked_factors"))
-    listed = lists.select("user_id", "rank", "movie_id").join(factors, "movie_id")
-    nearest = F.min(F.struct(_distance("factors", "liked_factors", k).alias("distance"), "reason_movie_id", "rating"))
-    reasons = (listed.join(liked, "user_id").where(F.col("movie_id") != F.col("reason_movie_id"))
-               .groupBy("user_id", "rank").agg(nearest.alias("reason")))
+             .select(block, "user_id", "movie_id", "rating", F.col("liked_factors").alias("factors")))
+    listed = lists.join(factors, "movie_id").select(block, "user_id", "rank", "movie_id", "factors")
+    # New column names keep the two sides apart, as both hold saved factors.
+    reasons = (listed.groupBy("block").cogroup(liked.withColumnRenamed("block", "b").groupBy("b"))
+               .applyInArrow(lambda a, b: _nearest_liked(a, b), REASONS_SCHEMA))
     reason_titles = titles.select(F.col("movie_id").alias("reason_movie_id"), F.col("title").alias("reason_title"))
     return (lists.select("user_id", "rank", "movie_id", "title").join(reasons, ["user_id", "rank"], "left")
-            .withColumn("reason_movie_id", F.col("reason.reason_movie_id"))
             .join(reason_titles, "reason_movie_id", "left")
             .select("user_id", "rank", "movie_id", "title", "reason_movie_id", "reason_title",
-                    F.col("reason.rating").alias("reason_rating"), F.col("reason.distance").alias("distance")))
+                    "reason_rating", "distance"))
 
 
 def exposure(lists: DataFrame, ratings: DataFrame, movies: DataFrame, model: FactorModel,

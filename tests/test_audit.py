@@ -4,8 +4,10 @@ import collections
 import math
 import os
 
+import pyarrow as pa
 import pytest
 
+from reelrank.operators import audit
 from reelrank.plans import jobs, queries
 from reelrank.sources import tables
 
@@ -38,6 +40,17 @@ def test_reasons_are_the_nearest_liked_movies(spark, world):
         assert (row.reason_title, row.reason_rating) == (titles[row.reason_movie_id], rated[user][row.reason_movie_id])
 
 
+def test_equally_near_movies_go_by_id_in_any_chunk(monkeypatch):
+    monkeypatch.setattr(audit, "CHUNK_PAIRS", 2)
+    listed = pa.table({"user_id": [2, 1, 1, 3], "rank": pa.array([1, 2, 1, 1], pa.int32()), "movie_id": [50, 51, 50, 50],
+                       "factors": [[0.0, 0.0], [4.0, 0.0], [0.0, 0.0], [0.0, 0.0]]})
+    liked = pa.table({"user_id": [1, 1, 1, 2], "movie_id": [9, 8, 50, 50], "rating": [4.0, 5.0, 4.5, 4.0],
+                      "factors": [[3.0, 4.0], [-3.0, 4.0], [0.0, 0.0], [0.0, 0.0]]})
+    got = audit._nearest_liked(listed, liked).to_pylist()
+    # User 2 likes only the listed movie itself, user 3 likes none.
+    assert [tuple(row.values()) for row in got] == [(1, 1, 8, 5.0, 5.0), (1, 2, 50, 4.5, 4.0)]
+
+
 def test_exposure_counts_every_list_and_every_chance(spark, world):
     root, rated, titles, factors, lists = world
     shown = collections.Counter(lists.values())
