@@ -5,6 +5,7 @@ import glob
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelrank.operators import hybrid
 from reelrank.operators.rating_grid import deal_ratings
@@ -125,3 +126,13 @@ def test_grid_sums_do_not_depend_on_its_cells(spark):
         grid.unpersist()
         assert found.keys() == expected.keys()
         assert all(np.allclose(found[m], expected[m]) for m in expected)
+
+
+def test_few_cells_share_a_task(spark):
+    pairs = spark.range(1200).selectExpr("id AS user_id", "id % 7 AS movie_id", "1.0D AS value")
+    grid = deal_ratings(pairs, "value", cell_ratings=100)
+    try:
+        tasks = grid.ratings.select("cell", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+        assert tasks.agg(F.sum("count"), F.max("count")).first() == (12, 2)
+    finally:
+        grid.unpersist()
