@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_order
-from reelrank.operators.scoring import top_columns
 from reelrank.session import checkpoint_root
 
-BLOCK_MOVIES = 4096
-# Movies whose distances to a block are held at once.
+# Movies of a block; the larger the blocks, the fewer copies of each movie are exchanged.
+BLOCK_MOVIES = 1 << 15
+# Movies whose distances to the centres are held at once.
 CHUNK_MOVIES = 256
+# Movies whose distances to a block are held at once, few enough for a core's cache.
+COMPARED_MOVIES = 32
 NEAREST_SCHEMA = "movie_id long, similar_movie_id long, distance double"
 # Room for rounding in the bounds.
 SLACK = 1e-9
@@ -75,20 +77,52 @@ class _Blocks:
             (F.col("first") + F.pmod(hash_order(F.col("movie_id")), "parts")).alias("block"), "movie_id", "factors")
 
 
+def nearest_rows(a: np.ndarray, b: np.ndarray, squares: np.ndarray, n: int,
+                 room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``a``, rows of ``b`` and distances of pairs that include the ``n`` nearest of ``b`` for each of ``a``.
+
+    ``squares`` holds the squared lengths of ``b``, and ``room``, a matrix with a
+    row for each of ``a`` and a column for each of ``b``, is written over.  A matrix product
+    orders the distances up to rounding.  Of some groups of
+    ``b``, the ``n``-th least of their least ones bounds the ``n``-th least of
+    all, and only pairs within that bound get their exact distance.
+    """
+    near = np.matmul(-2.0 * a, b.T, out=room[:len(a)])
+    near += squares
+    size = max(1, math.isqrt(len(b) // n))
+    groups = len(b) // size
+    if groups > n:
+        least = near[:, :groups * size].reshape(len(a), groups, size).min(axis=2)
+        limit = np.partition(least, n - 1, axis=1)[:, n - 1] + SLACK * (np.square(a).sum(axis=1) + squares.max())
+        row, column = np.nonzero(near <= limit[:, None])
+    else:
+        row, column = np.indices(near.shape).reshape(2, -1)
+    total = np.zeros(len(row))
+    for j in range(a.shape[1]):
+        total += (a[row, j] - b[column, j]) ** 2
+    return row, column, np.sqrt(total)
+
+
 def _nearest_in_block(n: int):
     def compare(movies: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"movie_id": [], "similar_movie_id": [], "distance": []})]
         if len(movies) and len(others):
             others = others.sort_values("movie_id")
             ids, factors = others["movie_id"].to_numpy(), np.stack(others["factors"])
-            for at in range(0, len(movies), CHUNK_MOVIES):
-                part = movies.iloc[at:at + CHUNK_MOVIES]
+            finite = np.isfinite(factors).all(axis=1)
+            ids, factors = ids[finite], factors[finite]
+            squares, room = np.square(factors).sum(axis=1), np.empty((COMPARED_MOVIES, len(ids)))
+            for at in range(0, len(movies) if len(ids) else 0, COMPARED_MOVIES):
+                part = movies.iloc[at:at + COMPARED_MOVIES]
                 own = part["movie_id"].to_numpy()
-                far = _distances(np.stack(part["factors"]), factors)
-                far[own[:, None] == ids[None, :]] = np.inf
-                row, column = top_columns(-far, n)
-                found.append(pd.DataFrame({"movie_id": own[row], "similar_movie_id": ids[column],
-                                           "distance": far[row, column]}))
+                # One more than asked for, as a movie may find itself.
+                row, column, far = nearest_rows(np.stack(part["factors"]), factors, squares, n + 1, room)
+                other = (own[row] != ids[column]) & np.isfinite(far)
+                row, column, far = row[other], column[other], far[other]
+                order = np.lexsort((column, far, row))
+                order = order[np.arange(len(row)) - np.searchsorted(row[order], row[order]) < n]
+                found.append(pd.DataFrame({"movie_id": own[row[order]], "similar_movie_id": ids[column[order]],
+                                           "distance": far[order]}))
         return pd.concat(found)
 
     return compare

@@ -114,6 +114,18 @@ def test_distant_blocks_are_skipped_and_ties_rank_by_id(spark, monkeypatch):
     assert neighbours.nearest_movies(df, df.limit(0), 2).count() == 0
 
 
+def test_few_pairs_of_a_block_need_their_exact_distance():
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=(20, 15)), rng.normal(size=(5000, 15))
+    b[10] = b[4000] = a[0]
+    row, column, far = neighbours.nearest_rows(a, b, np.square(b).sum(axis=1), 6, np.empty((20, 5000)))
+    assert len(row) < 20 * 60
+    for i in range(20):
+        exact = np.sqrt(((a[i] - b) ** 2).sum(axis=1))
+        assert set(np.argsort(exact)[:6]) <= set(column[row == i])
+        assert far[row == i] == pytest.approx(exact[column[row == i]])
+
+
 def test_backtest_counts_every_rating_since_training(spark, world):
     root, d, h, movies, users, _ = world
     overall = mean(r for r, _ in h.values()) or 0.0
